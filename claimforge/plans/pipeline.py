@@ -91,6 +91,34 @@ def scored_claims(
     return fraud_ops.score_claims(enriched_claims(spark, data_dir, as_of, run_ts), lookback_days, order)
 
 
+def refined_policy_frame(policy_records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Refined policies (both statuses) from raw policy records, as of ``as_of``."""
+    return policy_ops.refine_policies(policy_ops.type_policies(policy_ops.loads_until(policy_records, as_of)), as_of)
+
+
+def enriched_frame(
+    claims_bronze: DataFrame,
+    policies: DataFrame,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Enriched claims (one row per claim id) from claim bronze and refined policies."""
+    silver = claim_ops.split_valid(claim_ops.refine_batch(claims_bronze, run_ts))[0]
+    return enrich_ops.latest_claim(enrich_ops.enrich_claims(silver, policies, run_ts))
+
+
+def scored_frame(
+    claims_bronze: DataFrame,
+    policy_records: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    lookback_days: int = fraud_ops.DEFAULT_LOOKBACK_DAYS,
+    order: Sequence[str] = DEFAULT_FRAUD_ORDER,
+) -> DataFrame:
+    """Scored snapshot from raw claim bronze and raw policy records."""
+    active = policy_ops.split_status(refined_policy_frame(policy_records, as_of))[0]
+    return fraud_ops.score_claims(enriched_frame(claims_bronze, active, run_ts), lookback_days, order)
+
+
 def scored_with_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored claims with the ``hospital_id`` of their enriched row.
 
