@@ -17,7 +17,8 @@ from claimforge.operators.dedup import keep_latest
 from claimforge.plans import pipeline as pl
 from claimforge.sources import feeds
 
-_FLAGGED = F.col("fraud_flag") != F.lit(NORMAL)
+def _flagged():
+    return F.col("fraud_flag") != F.lit(NORMAL)
 
 
 def claims_gold_scoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def hospital_monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("hospital_id", month_start("claim_date").alias("month")).agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("claim_amount").alias("amount"),
-        F.count_if(_FLAGGED).alias("flagged"),
+        F.count_if(_flagged()).alias("flagged"),
         F.avg("risk_score").alias("avg_risk"),
     )
 
@@ -189,7 +190,7 @@ def hospital_flag_ranking(spark: SparkSession, data_dir: str, min_claims: int =
     scored = pl.scored_with_hospital(spark, data_dir).filter(F.col("hospital_id").isNotNull())
     per_hospital = (
         scored.groupBy("hospital_id")
-        .agg(F.count(F.lit(1)).alias("claims"), F.count_if(_FLAGGED).alias("flagged"))
+        .agg(F.count(F.lit(1)).alias("claims"), F.count_if(_flagged()).alias("flagged"))
         .filter(F.col("claims") >= min_claims)
         .withColumn("flag_rate", F.col("flagged") / F.col("claims"))
     )
@@ -312,10 +313,10 @@ def top_risk_customers(spark: SparkSession, data_dir: str, top: int = 100) -> Da
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.count_if(_FLAGGED).alias("flagged"),
+            F.count_if(_flagged()).alias("flagged"),
             F.count(F.lit(1)).alias("claims"),
             F.max("risk_score").alias("max_risk"),
-            F.sum(F.when(_FLAGGED, F.col("claim_amount"))).alias("flagged_amount"),
+            F.sum(F.when(_flagged(), F.col("claim_amount"))).alias("flagged_amount"),
         )
     )
     order = [F.col("flagged").desc(), F.col("flagged_amount").desc_nulls_last(), F.col("customer_id").asc()]
