@@ -487,3 +487,48 @@ SELECT claim_id, policy_id, claim_within_policy AS within_before, within_after,
 FROM scored JOIN after ON claim_id IS NOT DISTINCT FROM id2
 WHERE claim_within_policy IS DISTINCT FROM within_after OR fraud_flag IS DISTINCT FROM flag_after"""
 )
+
+POLICY_DAILY_LOAD_SQL = _with(policies_cte()) + "SELECT * FROM pol"
+
+CLAIMS_GOLD_EXPORT_SQL = CLAIMS_GOLD_SCORING_SQL
+
+UPSERT_BY_KEY_SQL = _with(policies_cte("9999-12-31")) + (
+    "SELECT policy_id, customer_id, policy_start_date, policy_end_date, sum_insured, ingestion_date, source_file FROM pol"
+)
+
+POLICY_BRONZE_APPEND_SQL = _with(policies_cte("9999-12-31")) + "SELECT * FROM pol_bronze"
+
+DATED_POLICY_LOAD_SQL = f"""
+SELECT policy_id, customer_id, {_date('policy_start_date')} AS policy_start_date,
+       {_date('policy_end_date')} AS policy_end_date, CAST(sum_insured AS DOUBLE) AS sum_insured,
+       TIMESTAMP '2024-06-30 02:00:00' AS ingestion_date, source_file
+FROM policy_feed WHERE regexp_extract(source_file, '(ingestion_[0-9]{{8}})', 1) = 'ingestion_20240630'"""
+
+POLICY_FRESHNESS_GATE_SQL = _with(policies_cte()) + """
+SELECT max(ingestion_date) AS latest_load,
+       CASE WHEN count(*) = 0 THEN 'empty' WHEN CAST(max(ingestion_date) AS DATE) >= DATE '2024-12-31' THEN 'fresh'
+            ELSE 'stale' END AS status
+FROM pol WHERE policy_status = 'active'"""
+
+POLICY_HISTORY_REPLAY_SQL = _with(policies_cte("9999-12-31")) + """,
+runs AS (SELECT DISTINCT CAST(strptime(regexp_extract(folder, '([0-9]{8})', 1), '%Y%m%d') AS DATE) AS run_date
+         FROM landed_files WHERE feed = 'policies'),
+ok AS (SELECT * FROM pol_bronze WHERE policy_id IS NOT NULL AND customer_id IS NOT NULL
+         AND policy_start_date IS NOT NULL AND policy_end_date IS NOT NULL AND sum_insured > 0),
+cur AS (SELECT r.run_date, o.policy_id, o.policy_end_date FROM runs r JOIN ok o ON CAST(o.ingestion_date AS DATE) <= r.run_date
+        QUALIFY row_number() OVER (PARTITION BY r.run_date, o.policy_id ORDER BY o.ingestion_date DESC, o.source_file DESC,
+                 o.sum_insured DESC, o.policy_end_date DESC, o.policy_start_date DESC, o.customer_id DESC) = 1)
+SELECT r.run_date,
+       CAST((SELECT count(*) FROM pol_bronze b WHERE CAST(b.ingestion_date AS DATE) <= r.run_date) AS BIGINT) AS bronze_rows,
+       CAST((SELECT count(*) FROM cur c WHERE c.run_date = r.run_date AND c.policy_end_date >= r.run_date) AS BIGINT) AS active_policies,
+       CAST((SELECT count(*) FROM cur c WHERE c.run_date = r.run_date AND c.policy_end_date < r.run_date) AS BIGINT) AS inactive_policies
+FROM runs r"""
+
+UPSERT_NULL_SAFE_SQL = _with(*_BASE) + """
+SELECT 'equal' AS mode, CAST(count(claim_id) + 2 * count_if(claim_id IS NULL) AS BIGINT) AS total_rows,
+       CAST(2 * count_if(claim_id IS NULL) AS BIGINT) AS null_key_rows, CAST(count(DISTINCT claim_id) AS BIGINT) AS distinct_keys
+FROM enriched
+UNION ALL
+SELECT 'null_safe', CAST(count(claim_id) + count_if(claim_id IS NULL) AS BIGINT),
+       CAST(count_if(claim_id IS NULL) AS BIGINT), CAST(count(DISTINCT claim_id) AS BIGINT)
+FROM enriched"""

@@ -10,6 +10,7 @@ job uses, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from claimforge.schemas import CLAIM_TEXT_COLUMNS
 from claimforge.session import prepare_session
@@ -20,13 +21,69 @@ LANDED_FILES = "landed_files"
 FRAUD_REVIEWS = "fraud_reviews"
 
 
+_STR = T.StringType()
+
+# Declared read schemas: jobs read only these columns, and no Parquet footer is
+# opened just to infer a schema before planning.
+FEED_SCHEMAS = {
+    CLAIM_FEED: T.StructType(
+        [T.StructField(c, _STR) for c in CLAIM_TEXT_COLUMNS]
+        + [T.StructField("submission_channel", _STR), T.StructField("source_file", _STR)]
+    ),
+    POLICY_FEED: T.StructType(
+        [
+            T.StructField("policy_id", _STR),
+            T.StructField("customer_id", _STR),
+            T.StructField("policy_start_date", _STR),
+            T.StructField("policy_end_date", _STR),
+            T.StructField("sum_insured", T.DoubleType()),
+            T.StructField("plan_code", _STR),
+            T.StructField("premium", T.DoubleType()),
+            T.StructField("riders", T.ArrayType(_STR)),
+            T.StructField(
+                "holder",
+                T.StructType(
+                    [
+                        T.StructField("birth_year", T.IntegerType()),
+                        T.StructField("state", _STR),
+                        T.StructField("segment", _STR),
+                    ]
+                ),
+            ),
+            T.StructField("remarks", _STR),
+            T.StructField("source_file", _STR),
+        ]
+    ),
+    LANDED_FILES: T.StructType(
+        [
+            T.StructField("file_path", _STR),
+            T.StructField("feed", _STR),
+            T.StructField("folder", _STR),
+            T.StructField("landed_at", T.TimestampType()),
+            T.StructField("header", _STR),
+        ]
+    ),
+    FRAUD_REVIEWS: T.StructType(
+        [
+            T.StructField("review_id", T.LongType()),
+            T.StructField("claim_id", _STR),
+            T.StructField("opened_at", T.TimestampType()),
+            T.StructField("closed_at", T.TimestampType()),
+            T.StructField("outcome", _STR),
+            T.StructField("reviewer_note", _STR),
+        ]
+    ),
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(FEED_SCHEMAS[name]) if name in FEED_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:

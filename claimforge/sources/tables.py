@@ -42,7 +42,7 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
             return []
@@ -55,7 +55,7 @@ class TableStore:
     def versions(self, name: str) -> list[int]:
         """Committed versions of a versioned table, oldest first."""
         out = []
-        for child in self._children(self.path(name)):
+        for child in self.children(self.path(name)):
             if child.startswith(_VERSION_PREFIX) and child[1:].isdigit():
                 if self._exists(f"{self.path(name)}/{child}/{_SUCCESS}"):
                     out.append(int(child[1:]))
@@ -101,7 +101,7 @@ class TableStore:
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows of an append table (empty when it was never written)."""
         path = self.path(name)
-        if not self._exists(path) or not [c for c in self._children(path) if not c.startswith((".", "_"))]:
+        if not self._exists(path) or not [c for c in self.children(path) if not c.startswith((".", "_"))]:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
