@@ -201,3 +201,47 @@ def upsert_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
             ).select(F.lit(mode).alias("mode"), "*")
         )
     return frames[0].unionByName(frames[1])
+
+
+@dataclass
+class RunReport:
+    """What one claims run did: where ingestion stopped and the enrichment counts."""
+
+    stopped_at: str | None
+    counts: dict
+
+
+def run_claims_job(
+    run: ClaimsRun,
+    landing_glob: str,
+    landing_root: str,
+    listing: DataFrame,
+    run_date: dt.date,
+    gold_export: str | None = None,
+    kpi_export: str | None = None,
+    export_mode: str = "overwrite",
+) -> RunReport:
+    """One full claims run over landed files.
+
+    The run stops with ``StalePolicyData`` before touching any table unless
+    the active policy table was loaded on ``run_date``.  Ingestion takes the
+    newly landed files up to the first drifted header (reported, not fatal),
+    and every later stage runs on the whole tables.
+    """
+    from claimforge.streaming.ingest import ingest_claims
+
+    kpi_ops.require_fresh(run.policy_store.read(ACTIVE, POLICY_TABLE_SCHEMA), run_date)
+    report = ingest_claims(run.spark, run.store, landing_glob, landing_root, listing, BRONZE)
+    run.refine()
+    run.after_refinement(gold_export, kpi_export, export_mode)
+    return RunReport(report.stopped_at, dict(run.counts))
+
+
+def streaming_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live per-day totals of valid bronze claims, kept by a stateful stream over bronze."""
+    from claimforge.streaming.stateful import DAILY_TOTALS, DAILY_TOTALS_SCHEMA, daily_totals_stream, read_latest
+
+    run = new_run(spark, "claims-live-totals")
+    stage_bronze(run.store, feeds.claim_feed(spark, data_dir))
+    daily_totals_stream(spark, run.store, run.path(BRONZE))
+    return read_latest(spark, run.store, DAILY_TOTALS, ["claim_date"], DAILY_TOTALS_SCHEMA)

@@ -532,3 +532,74 @@ UNION ALL
 SELECT 'null_safe', CAST(count(claim_id) + count_if(claim_id IS NULL) AS BIGINT),
        CAST(count_if(claim_id IS NULL) AS BIGINT), CAST(count(DISTINCT claim_id) AS BIGINT)
 FROM enriched"""
+
+CLAIMS_BRONZE_INGEST_SQL = f"""
+WITH c AS (SELECT file_path, CAST(landed_at AS TIMESTAMP) AS landed_at, {_HEADER_OK} AS header_ok
+           FROM landed_files WHERE feed = 'claims'),
+b AS (SELECT landed_at AS bl, file_path AS bp FROM c WHERE NOT header_ok ORDER BY landed_at, file_path LIMIT 1),
+ok AS (SELECT file_path FROM c WHERE (SELECT count(*) FROM b) = 0 OR (landed_at, file_path) < (SELECT (bl, bp) FROM b))
+SELECT claim_id, policy_id, customer_id, claim_amount, claim_date, claim_type, hospital_id, diagnosis_code,
+       created_timestamp, source_file
+FROM claim_feed WHERE source_file IN (SELECT file_path FROM ok)"""
+
+STREAMING_DAILY_KPIS_SQL = _with(TYPED_CTE, VALIDATED_CTE) + """
+SELECT claim_date, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT claim_id) AS BIGINT) AS claims,
+       sum(claim_amount) AS amount
+FROM validated WHERE is_valid GROUP BY claim_date"""
+
+_INGESTIBLE_CTE = f"""
+lf AS (SELECT file_path, CAST(landed_at AS TIMESTAMP) AS landed_at, {_HEADER_OK} AS header_ok
+       FROM landed_files WHERE feed = 'claims'),
+lb AS (SELECT landed_at AS bl, file_path AS bp FROM lf WHERE NOT header_ok ORDER BY landed_at, file_path LIMIT 1),
+ingestible AS (SELECT file_path, landed_at FROM lf
+               WHERE (SELECT count(*) FROM lb) = 0 OR (landed_at, file_path) < (SELECT (bl, bp) FROM lb))"""
+
+CLAIMS_INGEST_RESTART_SQL = _with(_INGESTIBLE_CTE) + """
+SELECT c.claim_id, c.policy_id, c.customer_id, c.claim_amount, c.claim_date, c.claim_type, c.hospital_id,
+       c.diagnosis_code, c.created_timestamp, c.source_file,
+       CAST(CASE WHEN i.landed_at <= TIMESTAMP '2023-07-01 00:00:00' THEN 1 ELSE 2 END AS INTEGER) AS run_number
+FROM claim_feed c JOIN ingestible i ON c.source_file = i.file_path
+WHERE i.landed_at <= TIMESTAMP '2023-12-01 00:00:00'"""
+
+STREAMING_FIRST_SEEN_CLAIMS_SQL = f"""
+WITH f AS (SELECT file_path, CAST(landed_at AS TIMESTAMP) AS landed_at FROM landed_files WHERE feed = 'claims')
+SELECT claim_id, policy_id, customer_id, claim_amount, claim_date, claim_type, hospital_id, diagnosis_code,
+       created_timestamp, source_file
+FROM claim_feed c JOIN f ON c.source_file = f.file_path
+WHERE claim_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY f.landed_at, f.file_path,
+        {_ts('created_timestamp')} NULLS LAST, claim_amount NULLS LAST, claim_date NULLS LAST) = 1"""
+
+STREAMING_HOURLY_INTAKE_SQL = f"""
+WITH f AS (SELECT file_path, row_number() OVER (ORDER BY landed_at, file_path) AS k
+           FROM landed_files WHERE feed = 'claims'),
+e AS (SELECT f.k, {_ts('created_timestamp')} AS t FROM claim_feed c JOIN f ON c.source_file = f.file_path),
+m AS (SELECT k, max(t) AS mt FROM e GROUP BY k),
+w AS (SELECT f.k, (SELECT max(mt) FROM m WHERE m.k < f.k) - INTERVAL 48 HOUR AS wm FROM f)
+SELECT date_trunc('hour', e.t) AS window_start, CAST(count(*) AS BIGINT) AS submissions
+FROM e JOIN w USING (k)
+WHERE e.t IS NOT NULL AND (w.wm IS NULL OR date_trunc('hour', e.t) + INTERVAL 1 HOUR > w.wm)
+GROUP BY 1"""
+
+STREAMING_REJECT_ALERTS_SQL = _with(TYPED_CTE, VALIDATED_CTE) + """
+SELECT l.file_path, CAST(l.landed_at AS TIMESTAMP) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(NOT v.is_valid) AS BIGINT) AS invalid,
+       CAST(count_if(v.error_reason = 'Invalid claim amount') AS BIGINT) AS bad_amount,
+       count_if(NOT v.is_valid) / count(*) AS share
+FROM validated v JOIN landed_files l ON v.source_file = l.file_path AND l.feed = 'claims'
+GROUP BY l.file_path, l.landed_at
+HAVING count(*) >= 10 AND count_if(NOT v.is_valid) / count(*) > 0.05"""
+
+_E2E_TYPED = TYPED_CTE.replace(
+    "FROM claim_feed",
+    "FROM claim_feed WHERE source_file IN (SELECT file_path FROM ingestible "
+    "WHERE landed_at <= TIMESTAMP '2024-12-31 23:59:59')",
+)
+
+CLAIMS_RUN_END_TO_END_SQL = _with(_INGESTIBLE_CTE, _E2E_TYPED, VALIDATED_CTE, DEDUP_CTE, policies_cte(), enriched_cte(), scored_cte()) + _GOLD_SELECT
+
+GOLD_EXPORT_APPEND_SQL = (
+    "WITH g AS (" + CLAIMS_RUN_END_TO_END_SQL + ")\n"
+    "SELECT * FROM g UNION ALL SELECT * FROM g WHERE claim_id IS NOT NULL UNION ALL "
+    "SELECT * FROM g WHERE claim_id IS NULL"
+)

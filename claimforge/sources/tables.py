@@ -51,6 +51,27 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def read_text(self, path: str) -> str | None:
+        """Contents of a small text file, or None when it does not exist."""
+        fs, p = self._fs_path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create (or replace) a small text file."""
+        fs, p = self._fs_path(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     # -- versioned tables ---------------------------------------------------
     def versions(self, name: str) -> list[int]:
         """Committed versions of a versioned table, oldest first."""
