@@ -603,3 +603,17 @@ GOLD_EXPORT_APPEND_SQL = (
     "SELECT * FROM g UNION ALL SELECT * FROM g WHERE claim_id IS NOT NULL UNION ALL "
     "SELECT * FROM g WHERE claim_id IS NULL"
 )
+
+CUSTOMER_POLICY_COMPONENTS_SQL = _with(*_CLAIM_CHAIN, policies_cte()) + """,
+e AS (SELECT 'c:' || customer_id AS a, 'p:' || policy_id AS b FROM dedup
+      WHERE is_valid AND customer_id IS NOT NULL AND policy_id IS NOT NULL
+      UNION SELECT 'c:' || customer_id, 'p:' || policy_id FROM pol WHERE policy_status = 'active'),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach AS (SELECT * FROM (WITH RECURSIVE r(node, label) AS (
+            SELECT DISTINCT a, a FROM u
+            UNION SELECT u.b, r.label FROM r JOIN u ON r.node = u.a)
+          SELECT node, min(label) AS comp FROM r GROUP BY node)),
+sizes AS (SELECT comp, count_if(node LIKE 'c:%') AS customers, count_if(node LIKE 'p:%') AS policies FROM reach GROUP BY comp)
+SELECT substr(node, 3) AS customer_id, substr(comp, 3) AS component, CAST(customers AS BIGINT) AS customers,
+       CAST(policies AS BIGINT) AS policies
+FROM reach JOIN sizes USING (comp) WHERE node LIKE 'c:%' AND customers >= 2"""
