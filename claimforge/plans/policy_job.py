@@ -142,7 +142,11 @@ def policy_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = feeds.landed_files(spark, data_dir).filter(F.col("feed") == "policies")
     run_days = files.select(F.to_date(F.regexp_extract("folder", r"([0-9]{8})", 1), "yyyyMMdd").alias("run_date")).distinct()
-    records = feeds.policy_feed(spark, data_dir)
+    return history_counts(feeds.policy_feed(spark, data_dir), run_days)
+
+
+def history_counts(records: DataFrame, run_days: DataFrame) -> DataFrame:
+    """Bronze rows and policy-table sizes after the daily job of each ``run_date``."""
     bronze_rows = (
         records.groupBy(policy_ops.load_date("source_file").alias("d"))
         .agg(F.count(F.lit(1)).alias("n"))
