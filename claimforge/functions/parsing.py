@@ -26,9 +26,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends of landed text.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -48,17 +52,16 @@ def parse_date_prefix(c: Column | str) -> Column:
     (``2024/03/01``, ``01-03-2024``) give NULL.
     """
     s = strip_ws(c)
-    return F.when(s.rlike(DATE_PREFIX_PATTERN), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+    return F.when(s.rlike(DATE_PREFIX_PATTERN), F.substring(s, 1, 10).try_cast("date"))
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """``YYYY-MM-DD[T ]HH:MM:SS[.fff][Z]`` read as UTC, else NULL."""
     s = strip_ws(c)
-    norm = F.regexp_replace(F.regexp_replace(s, "Z$", ""), "T", " ")
-    return F.when(
-        s.rlike(TIMESTAMP_PATTERN),
-        F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]")),
-    )
+    # The guard fixes the layout; the cast (in the UTC session zone) rejects
+    # impossible calendar values such as 2024-02-30 or hour 25.
+    norm = F.translate(F.btrim(s, F.lit("Z")), "T", " ")
+    return F.when(s.rlike(TIMESTAMP_PATTERN), norm.try_cast("timestamp"))
 
 
 def folder_date(path: Column | str) -> Column:

@@ -83,7 +83,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
     reader = spark.read.schema(FEED_SCHEMAS[name]) if name in FEED_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return spread(reader.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A feed written as a few large row groups scans as a few tasks, and the
+    text parsing after it would run on those few cores only.  Such a scan is
+    redistributed round-robin; a scan with enough splits (any large feed) is
+    left alone, so no shuffle is added where the input is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
