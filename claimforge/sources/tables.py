@@ -38,7 +38,7 @@ class TableStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
@@ -78,7 +78,7 @@ class TableStore:
         out = []
         for child in self.children(self.path(name)):
             if child.startswith(_VERSION_PREFIX) and child[1:].isdigit():
-                if self._exists(f"{self.path(name)}/{child}/{_SUCCESS}"):
+                if self.exists(f"{self.path(name)}/{child}/{_SUCCESS}"):
                     out.append(int(child[1:]))
         return sorted(out)
 
@@ -122,7 +122,7 @@ class TableStore:
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows of an append table (empty when it was never written)."""
         path = self.path(name)
-        if not self._exists(path) or not [c for c in self.children(path) if not c.startswith((".", "_"))]:
+        if not self.exists(path) or not [c for c in self.children(path) if not c.startswith((".", "_"))]:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 

@@ -9,8 +9,10 @@ unknown column stops ingestion for good at that file (see
 ``operators.landing``).  Every bronze row keeps the nine columns as text plus
 its ``source_file``.
 
-Each micro-batch is written to its own ``batch_id=N`` folder with overwrite,
-so a batch replayed after a failure converges instead of duplicating rows.
+Each micro-batch is written to its own ``batch_id=N`` folder; a batch
+replayed after a failure rewrites an unfinished folder and leaves a committed
+one as it is, so bronze converges and its files never change name under the
+streams that read it.
 """
 
 from __future__ import annotations
@@ -115,10 +117,14 @@ def ingest_claims(
     stop = {"file": None}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{target}/batch_id={batch_id}"
         tagged = batch.join(files, batch.source_file == files["__file"], "left").persist()
         try:
-            good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))))
-            good.select(*CLAIMS_BRONZE_SCHEMA.names).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            # A replayed batch whose folder already committed keeps its files: new
+            # file names would look like new input to streams reading bronze.
+            if not store.exists(f"{folder}/_SUCCESS"):
+                good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))))
+                good.select(*CLAIMS_BRONZE_SCHEMA.names).write.mode("overwrite").parquet(folder)
             bad = tagged.filter(~F.coalesce(F.col("ingested"), F.lit(False))).select("source_file").limit(1).collect()
         finally:
             tagged.unpersist()
