@@ -497,3 +497,42 @@ def policy_daily_load_result(spark: SparkSession, data_dir: str, as_of: dt.date
 
 def enrichment_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ops.latest_claim(pl.enriched_before_dedup(spark, data_dir))
+
+
+def claim_burst_episodes(spark: SparkSession, data_dir: str, gap_days: int = 25, burst_claims: int = 4) -> DataFrame:
+    """Each customer's silver claims split into episodes at gaps of more than ``gap_days``.
+
+    Claims are first summed per (customer, day); a day starts a new episode
+    when the previous claim day of the customer lies more than ``gap_days``
+    before it.  The windows run over claim days, not claims, so a customer
+    with a huge claim count costs one row per day.  ``is_burst`` marks
+    episodes of at least ``burst_claims`` claims, the pattern the frequency
+    rule reacts to.
+    """
+    silver = pl.silver_claims(spark, data_dir).filter(F.col("customer_id").isNotNull() & F.col("claim_date").isNotNull())
+    days = silver.groupBy("customer_id", "claim_date").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("claim_amount").alias("__amount")
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("claim_date")
+    starts = days.withColumn(
+        "__start",
+        F.coalesce(F.datediff("claim_date", F.lag("claim_date").over(by_day)) > gap_days, F.lit(True)).cast("int"),
+    ).withColumn("episode", F.sum("__start").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    episodes = starts.groupBy("customer_id", "episode").agg(
+        F.min("claim_date").alias("first_claim"),
+        F.max("claim_date").alias("last_claim"),
+        F.sum("__n").alias("claims"),
+        F.sum("__amount").alias("amount"),
+        F.count(F.lit(1)).alias("claim_days"),
+    )
+    return episodes.select(
+        "customer_id",
+        "episode",
+        "first_claim",
+        "last_claim",
+        F.datediff("last_claim", "first_claim").alias("span_days"),
+        "claims",
+        "claim_days",
+        "amount",
+        (F.col("claims") >= burst_claims).alias("is_burst"),
+    )

@@ -617,3 +617,17 @@ sizes AS (SELECT comp, count_if(node LIKE 'c:%') AS customers, count_if(node LIK
 SELECT substr(node, 3) AS customer_id, substr(comp, 3) AS component, CAST(customers AS BIGINT) AS customers,
        CAST(policies AS BIGINT) AS policies
 FROM reach JOIN sizes USING (comp) WHERE node LIKE 'c:%' AND customers >= 2"""
+
+CLAIM_BURST_EPISODES_SQL = _with(*_CLAIM_CHAIN) + """,
+s AS (SELECT customer_id, claim_date, claim_amount FROM dedup
+      WHERE is_valid AND customer_id IS NOT NULL AND claim_date IS NOT NULL),
+d AS (SELECT DISTINCT customer_id, claim_date FROM s),
+e AS (SELECT customer_id, claim_date,
+             CAST(sum(CASE WHEN prev IS NULL OR date_diff('day', prev, claim_date) > 25 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY customer_id ORDER BY claim_date ROWS UNBOUNDED PRECEDING) AS INTEGER) AS episode
+      FROM (SELECT *, lag(claim_date) OVER (PARTITION BY customer_id ORDER BY claim_date) AS prev FROM d))
+SELECT s.customer_id, e.episode, min(s.claim_date) AS first_claim, max(s.claim_date) AS last_claim,
+       CAST(date_diff('day', min(s.claim_date), max(s.claim_date)) AS INTEGER) AS span_days,
+       CAST(count(*) AS BIGINT) AS claims, CAST(count(DISTINCT s.claim_date) AS BIGINT) AS claim_days,
+       sum(s.claim_amount) AS amount, count(*) >= 4 AS is_burst
+FROM s JOIN e USING (customer_id, claim_date) GROUP BY s.customer_id, e.episode"""

@@ -46,6 +46,7 @@ CASES = {
     "policy_expiry_rescoring": (biz.policy_expiry_rescoring, sql.POLICY_EXPIRY_RESCORING_SQL),
     "policy_version_history": (biz.policy_version_history, sql.POLICY_VERSION_HISTORY_SQL),
     "policy_load_summary": (biz.policy_load_summary, sql.POLICY_LOAD_SUMMARY_SQL),
+    "claim_burst_episodes": (biz.claim_burst_episodes, sql.CLAIM_BURST_EPISODES_SQL),
 }
 
 
