@@ -113,3 +113,33 @@ def test_policy_history_replay_matches_daily_runs(spark):
     run_days = spark.createDataFrame([(d,) for d in days], "run_date date")
     closed = sorted(tuple(r) for r in policy_job.history_counts(records, run_days).collect())
     assert closed == sorted(tuple(r) for r in literal)
+
+
+def test_policy_json_folders_load_once(spark):
+    import json
+
+    from claimforge.sources.landing import read_dated_policy_load, read_policy_json
+
+    root = run_folder(spark, "test-policy-json").replace("file:", "")
+    # Made-up policy records for the test.
+    for day, rows in {
+        "20240101": [{"policy_id": "P1", "customer_id": "C1", "policy_start_date": "2024-01-01", "policy_end_date": "2024-12-31", "sum_insured": 10.0}],
+        "20240102": [{"policy_id": "P1", "customer_id": "C1", "policy_start_date": "2024-01-01", "policy_end_date": "2025-12-31", "sum_insured": 20.0},
+                     {"policy_id": "P2", "customer_id": "C2", "policy_start_date": "2023/01/01", "policy_end_date": "2024-06-30", "sum_insured": 5.0}],
+    }.items():
+        folder = os.path.join(root, "landing", "policies", f"ingestion_{day}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "policies.json"), "w") as fh:
+            fh.write("\n".join(json.dumps(r) for r in rows) + "\n")
+    store = TableStore(spark, f"{root}/tables")
+    records = read_policy_json(spark, f"{root}/landing/policies", root)
+    policy_job.run_policy_day(store, records, dt.date(2024, 1, 2))
+    policy_job.run_policy_day(store, records, dt.date(2024, 1, 2))
+    bronze = store.read_appended(policy_job.BRONZE, policy_job.POLICY_BRONZE_SCHEMA)
+    assert bronze.count() == 3
+    assert bronze.filter(F.col("policy_start_date").isNull()).count() == 1
+    tables = {r.policy_id: (r.policy_status, r.sum_insured) for r in policy_job.policy_tables(store).collect()}
+    assert tables == {"P1": ("active", 20.0)}
+    dated = read_dated_policy_load(spark, root, dt.datetime(2024, 1, 2, 2, 0, 37))
+    assert dated.count() == 2 and {str(r.ingestion_date) for r in dated.collect()} == {"2024-01-02 02:00:00"}
+    assert read_dated_policy_load(spark, root, dt.datetime(2024, 1, 3, 2, 0)).count() == 0
