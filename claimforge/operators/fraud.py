@@ -25,7 +25,7 @@ from claimforge.schemas import GOLD_COLUMNS
 
 # Trailing frame length in days used by the gold job.
 DEFAULT_LOOKBACK_DAYS = 30
-# The frame the original notebooks apply: 30 * 86400 "days", i.e. all history.
+# A bound of 30 * 86400 applied to a key counted in days: in effect all history.
 WHOLE_HISTORY_LOOKBACK_DAYS = 30 * 86_400
 
 _DAY = "__day"

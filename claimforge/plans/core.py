@@ -42,7 +42,11 @@ def dedup_customer_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_rules_reference_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores under the whole-history frame the original notebooks apply."""
+    """Scores under the whole-history frame (a 2,592,000-day lookback).
+
+    A bound of 30 * 86400 applied to a key counted in days reaches back
+    about 7,100 years: every earlier claim of the customer is in the frame.
+    """
     scored = pl.scored_claims(spark, data_dir, lookback_days=fraud_ops.WHOLE_HISTORY_LOOKBACK_DAYS)
     return scored.select(
         "claim_id",
