@@ -7,6 +7,9 @@ an unreadable value becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +67,27 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(s.rlike(TIMESTAMP_PATTERN), norm.try_cast("timestamp"))
 
 
+def utc_timestamp(value: dt.datetime) -> Column:
+    """A timestamp literal for ``value`` read as UTC wall-clock time.
+
+    Built field by field with an explicit zone, so neither the Python
+    process's local zone nor the session zone can shift it.  Aware values
+    are converted to UTC first.
+    """
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    seconds = Decimal(value.second) + Decimal(value.microsecond) / Decimal(1_000_000)
+    return F.make_timestamp(
+        F.lit(value.year),
+        F.lit(value.month),
+        F.lit(value.day),
+        F.lit(value.hour),
+        F.lit(value.minute),
+        F.lit(seconds).cast("decimal(16,6)"),
+        F.lit("UTC"),
+    )
+
+
 def folder_date(path: Column | str) -> Column:
     """The load date named by an ``ingestion_YYYYMMDD`` folder in a path."""
     digits = F.regexp_extract(_col(path), r"ingestion_([0-9]{8})", 1)

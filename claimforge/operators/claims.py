@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions.parsing import parse_amount, parse_date_prefix, parse_timestamp
+from claimforge.functions.parsing import parse_amount, parse_date_prefix, parse_timestamp, utc_timestamp
 from claimforge.functions.rules import VALIDATION_RULES, Rule, first_match
 from claimforge.operators.dedup import keep_latest
 from claimforge.schemas import CLAIM_TEXT_COLUMNS
@@ -76,7 +76,7 @@ def dedup_customer_day(validated: DataFrame) -> DataFrame:
 
 def stamp_ingestion_time(df: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Processing-time stamp: the run's timestamp, or the query's clock."""
-    ts: Column = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
+    ts: Column = utc_timestamp(run_ts) if run_ts is not None else F.current_timestamp()
     return df.withColumn("ingestion_time", ts)
 
 

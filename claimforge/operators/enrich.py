@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.functions.parsing import utc_timestamp
 from claimforge.operators.dedup import keep_latest
 from claimforge.schemas import ENRICHED_COLUMNS
 
@@ -40,7 +41,7 @@ def derive_enriched(joined: DataFrame, run_ts: dt.datetime | None = None) -> Dat
     within = F.when(
         F.col("claim_date").between(F.col("policy_start_date"), F.col("policy_end_date")), "YES"
     ).otherwise("NO")
-    stamp = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
+    stamp = utc_timestamp(run_ts) if run_ts is not None else F.current_timestamp()
     return joined.select(
         "claim_id",
         "policy_id",

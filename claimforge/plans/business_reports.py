@@ -16,6 +16,7 @@ from claimforge.operators import policies as policy_ops
 from claimforge.operators.dedup import keep_latest
 from claimforge.plans import pipeline as pl
 from claimforge.sources import feeds
+from claimforge.functions.parsing import utc_timestamp
 
 def _flagged():
     return F.col("fraud_flag") != F.lit(NORMAL)
@@ -385,7 +386,7 @@ def late_claim_rescoring(
     """How late-landing claims change the published daily counts up to a cut-off."""
     claims = feeds.claim_feed(spark, data_dir)
     records = feeds.policy_feed(spark, data_dir)
-    landed = feeds.landed_files(spark, data_dir).filter(F.col("landed_at") <= F.lit(cutoff).cast("timestamp"))
+    landed = feeds.landed_files(spark, data_dir).filter(F.col("landed_at") <= utc_timestamp(cutoff))
     early = claims.join(landed.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
     day = cutoff.date()
 

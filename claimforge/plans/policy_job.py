@@ -24,6 +24,7 @@ from claimforge.schemas import POLICY_BRONZE_SCHEMA, POLICY_TABLE_SCHEMA
 from claimforge.session import run_folder
 from claimforge.sources import feeds
 from claimforge.sources.tables import TableStore
+from claimforge.functions.parsing import utc_timestamp
 
 BRONZE = "policy_raw"
 ACTIVE = "policy_silver"
@@ -94,7 +95,7 @@ def dated_policy_load(
     records = feeds.policy_feed(spark, data_dir).filter(
         F.regexp_extract("source_file", r"(ingestion_[0-9]{8})", 1) == F.lit(folder)
     )
-    stamp = F.date_trunc("minute", F.lit(run_ts).cast("timestamp"))
+    stamp = F.date_trunc("minute", utc_timestamp(run_ts))
     return policy_ops.type_policies(records, stamp)
 
 

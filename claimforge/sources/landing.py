@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from claimforge.schemas import POLICY_JSON_SCHEMA
 from claimforge.streaming.ingest import relative_to
+from claimforge.functions.parsing import utc_timestamp
 
 
 def policy_folder(landing_root: str, run_ts: dt.datetime) -> str:
@@ -51,4 +52,4 @@ def read_dated_policy_load(spark: SparkSession, landing_root: str, run_ts: dt.da
         records = spark.createDataFrame([], schema)
     else:
         records = read_policy_json(spark, folder, landing_root)
-    return type_policies(records, F.date_trunc("minute", F.lit(run_ts).cast("timestamp")))
+    return type_policies(records, F.date_trunc("minute", utc_timestamp(run_ts)))
