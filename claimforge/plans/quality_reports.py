@@ -245,13 +245,28 @@ def claims_schema_drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_path", "landed_at", "header_ok", "ingested", "first_bad")
 
 
-def infer_claim_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column types inferred from claim lines of files with an accepted header."""
+def infer_claim_schema(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Column types inferred from claim lines of files with an accepted header.
+
+    The inferred schema is stored as JSON (``_schemas/claims_inferred.json``
+    under ``store_root``, by default a new run folder) for later runs to pin.
+    """
+    from pyspark.sql import types as T
+
+    from claimforge.session import run_folder
+    from claimforge.sources.tables import TableStore
+
     ok = header_check(feeds.landed_files(spark, data_dir).filter(F.col("feed") == "claims")).filter("header_ok")
     feed = feeds.claim_feed(spark, data_dir).join(
         ok.select(F.col("file_path").alias("source_file")), "source_file", "left_semi"
     )
-    return infer_column_types(feed, CLAIM_TEXT_COLUMNS)
+    inferred = infer_column_types(feed, CLAIM_TEXT_COLUMNS).persist()
+    names = {"bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType()}
+    rows = sorted(inferred.collect(), key=lambda r: r.position)
+    schema = T.StructType([T.StructField(r.column_name, names.get(r.data_type, T.StringType())) for r in rows])
+    store = TableStore(spark, store_root or run_folder(spark, "claims-schema"))
+    store.write_text(store.path("_schemas/claims_inferred.json"), schema.json())
+    return inferred
 
 
 def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -80,6 +80,7 @@ def landing_csv_stream(spark: SparkSession, landing_glob: str, root: str, max_fi
 
 
 def by_header(lines: DataFrame, columns: list[str] = CLAIM_TEXT_COLUMNS) -> DataFrame:
+    # Values stay text; the pinned schema decides the bronze column types.
     """Place positional values under the names their file's ``header`` gives them."""
     names = F.split(F.col("header"), ",")
     values = F.array(*[F.col(c) for c in POSITIONAL])
@@ -108,7 +109,7 @@ def ingest_claims(
     after the good files of that micro-batch are written, so the checkpoint
     never moves past it and later runs stop at the same place.
     """
-    pinned_schema(store, bronze)
+    pinned = pinned_schema(store, bronze)
     files = header_check(listing.filter(F.col("feed") == "claims")).select(
         F.col("file_path").alias("__file"), "header", "ingested"
     )
@@ -124,7 +125,7 @@ def ingest_claims(
             # file names would look like new input to streams reading bronze.
             if not store.exists(f"{folder}/_SUCCESS"):
                 good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))))
-                good.select(*CLAIMS_BRONZE_SCHEMA.names).write.mode("overwrite").parquet(folder)
+                good.select(*[F.col(f.name).cast(f.dataType) for f in pinned.fields]).write.mode("overwrite").parquet(folder)
             bad = tagged.filter(~F.coalesce(F.col("ingested"), F.lit(False))).select("source_file").limit(1).collect()
         finally:
             tagged.unpersist()
