@@ -71,21 +71,19 @@ def claim_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, lines repeated inside it, and lines also in other files.
 
-    Lines compare on the nine text columns with NULLs equal.  Counting runs
-    as two aggregations and one key join, never pairing lines with each
-    other.
+    Lines compare on the nine text columns with NULLs equal.  Lines are first
+    counted per (file, line) with partial aggregation, so an often repeated
+    line becomes one row per file; a window over those rows then counts the
+    files holding each line.  No line is ever paired with another.
     """
+    from pyspark.sql.window import Window
+
     feed = feeds.claim_feed(spark, data_dir)
     per_file = feed.groupBy("source_file", *CLAIM_TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    per_line = per_file.groupBy(*CLAIM_TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("files"))
-    renamed = per_line.select(*[F.col(c).alias(f"__{c}") for c in CLAIM_TEXT_COLUMNS], "files")
-    cond = None
-    for c in CLAIM_TEXT_COLUMNS:
-        e = F.col(c).eqNullSafe(F.col(f"__{c}"))
-        cond = e if cond is None else cond & e
-    joined = per_file.join(renamed, cond, "inner")
+    same_line = Window.partitionBy(*CLAIM_TEXT_COLUMNS)
+    counted = per_file.select("source_file", "n", F.count(F.lit(1)).over(same_line).alias("files"))
     return (
-        joined.groupBy("source_file")
+        counted.groupBy("source_file")
         .agg(
             F.sum("n").alias("lines"),
             (F.sum("n") - F.count(F.lit(1))).alias("repeated_in_file"),
