@@ -35,7 +35,7 @@ from claimforge.plans.policy_job import ACTIVE
 from claimforge.schemas import CLAIMS_BRONZE_SCHEMA, ENRICHED_COLUMNS, GOLD_COLUMNS, POLICY_TABLE_SCHEMA
 from claimforge.session import run_folder
 from claimforge.sources import feeds
-from claimforge.sources.tables import TableStore, export_parquet
+from claimforge.sources.tables import TableStore, export_parquet, read_export
 from claimforge.streaming import routing
 
 BRONZE = "claims_brnz_raw"
@@ -102,12 +102,12 @@ class ClaimsRun:
     def publish_kpis(self, export_dir: str | None = None) -> None:
         self.store.overwrite(KPI, kpi_ops.daily_kpis(self.store.read(GOLD_SNAPSHOT)))
         if export_dir:
-            export_parquet(self.store.read(KPI), export_dir, "overwrite")
+            export_parquet(self.store.read(KPI), export_dir, "replace")
 
-    def export_gold(self, export_dir: str, mode: str = "overwrite") -> None:
+    def export_gold(self, export_dir: str, mode: str = "replace") -> None:
         export_parquet(self.store.read(GOLD), export_dir, mode)
 
-    def after_refinement(self, gold_export: str | None = None, kpi_export: str | None = None, export_mode: str = "overwrite") -> None:
+    def after_refinement(self, gold_export: str | None = None, kpi_export: str | None = None, export_mode: str = "replace") -> None:
         """Enrichment, scoring, KPIs and exports: everything downstream of silver."""
         self.enrich()
         self.score()
@@ -172,14 +172,14 @@ def claims_kpi_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run.enrich()
     run.score()
     run.publish_kpis(run.path("_exports/claims_KPI_gold"))
-    return spark.read.parquet(run.path("_exports/claims_KPI_gold"))
+    return read_export(spark, run.path("_exports/claims_KPI_gold"))
 
 
 def claims_gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold export folder after one run; exports replace the folder each run."""
     run = _prepared_run(spark, data_dir, "claims-export")
     run.after_refinement(run.path("_exports/claims_gold"), run.path("_exports/claims_KPI_gold"))
-    return spark.read.parquet(run.path("_exports/claims_gold")).select(*GOLD_COLUMNS)
+    return read_export(spark, run.path("_exports/claims_gold")).select(*GOLD_COLUMNS)
 
 
 def upsert_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def run_claims_job(
     run_date: dt.date,
     gold_export: str | None = None,
     kpi_export: str | None = None,
-    export_mode: str = "overwrite",
+    export_mode: str = "replace",
 ) -> RunReport:
     """One full claims run over landed files.
 

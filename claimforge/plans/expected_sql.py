@@ -598,11 +598,6 @@ _E2E_TYPED = TYPED_CTE.replace(
 
 CLAIMS_RUN_END_TO_END_SQL = _with(_INGESTIBLE_CTE, _E2E_TYPED, VALIDATED_CTE, DEDUP_CTE, policies_cte(), enriched_cte(), scored_cte()) + _GOLD_SELECT
 
-GOLD_EXPORT_APPEND_SQL = (
-    "WITH g AS (" + CLAIMS_RUN_END_TO_END_SQL + ")\n"
-    "SELECT * FROM g UNION ALL SELECT * FROM g WHERE claim_id IS NOT NULL UNION ALL "
-    "SELECT * FROM g WHERE claim_id IS NULL"
-)
 
 CUSTOMER_POLICY_COMPONENTS_SQL = _with(*_CLAIM_CHAIN, policies_cte()) + """,
 e AS (SELECT 'c:' || customer_id AS a, 'p:' || policy_id AS b FROM dedup

@@ -75,12 +75,7 @@ class TableStore:
     # -- versioned tables ---------------------------------------------------
     def versions(self, name: str) -> list[int]:
         """Committed versions of a versioned table, oldest first."""
-        out = []
-        for child in self.children(self.path(name)):
-            if child.startswith(_VERSION_PREFIX) and child[1:].isdigit():
-                if self.exists(f"{self.path(name)}/{child}/{_SUCCESS}"):
-                    out.append(int(child[1:]))
-        return sorted(out)
+        return _version_numbers(self.spark, self.path(name))[1]
 
     def current_path(self, name: str) -> str | None:
         v = self.versions(name)
@@ -99,11 +94,13 @@ class TableStore:
         return reader.parquet(current)
 
     def overwrite(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version and return its folder."""
-        v = self.versions(name)
-        target = f"{self.path(name)}/{_VERSION_PREFIX}{(v[-1] + 1 if v else 1):06d}"
-        df.write.mode("overwrite").parquet(target)
-        return target
+        """Write ``df`` as the table's next version and return its folder.
+
+        The new version always goes to a folder that does not exist yet
+        (numbered past every folder present, committed or not), so nothing
+        is ever deleted; readers switch once the write commits.
+        """
+        return write_version(self.spark, df, self.path(name))
 
     def reset(self, name: str, schema: T.StructType) -> str:
         """Replace the table with an empty one of the given schema."""
@@ -114,6 +111,18 @@ class TableStore:
         if not self.versions(name):
             self.reset(name, schema)
 
+    def write_once(self, df: DataFrame, folder: str) -> bool:
+        """Write a micro-batch's rows to its own folder unless that folder committed.
+
+        A replayed micro-batch finds its folder committed and leaves it as it
+        is; an attempt that failed before committing left no files, so the
+        rows are appended.  Nothing is deleted either way.
+        """
+        if self.exists(f"{folder}/{_SUCCESS}"):
+            return False
+        df.write.mode("append").parquet(folder)
+        return True
+
     # -- append tables ------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to an append table, creating it on first use."""
@@ -127,10 +136,40 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(path)
 
 
-def export_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table to a Parquet folder for downstream consumers.
+def _version_numbers(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """(all version folder numbers, committed ones) below ``path``."""
+    store = TableStore(spark, path)
+    numbers = sorted(int(c[1:]) for c in store.children(path) if c.startswith(_VERSION_PREFIX) and c[1:].isdigit())
+    committed = [n for n in numbers if store.exists(f"{path}/{_VERSION_PREFIX}{n:06d}/{_SUCCESS}")]
+    return numbers, committed
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write ``df`` to a new ``vNNNNNN`` folder below ``path`` and return it."""
+    numbers, _ = _version_numbers(spark, path)
+    target = f"{path.rstrip('/')}/{_VERSION_PREFIX}{(numbers[-1] + 1 if numbers else 1):06d}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def export_parquet(df: DataFrame, path: str, mode: str = "replace") -> str:
+    """Write a table to a Parquet export for downstream consumers.
 
-    ``overwrite`` replaces the folder so reruns do not duplicate rows;
-    ``append`` keeps every run's copy, as a history export does.
+    ``replace`` publishes a new complete version below ``path`` (readers
+    take the newest committed one, see ``read_export``), so reruns never
+    duplicate rows and no earlier file is deleted; ``append`` adds this
+    run's rows to the folder itself, keeping every run's copy as a history
+    export does.
     """
-    df.write.mode(mode).parquet(path)
+    if mode == "append":
+        df.write.mode("append").parquet(path)
+        return path
+    return write_version(df.sparkSession, df, path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a replaced export."""
+    _, committed = _version_numbers(spark, path)
+    if not committed:
+        raise FileNotFoundError(f"no committed export below {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{_VERSION_PREFIX}{committed[-1]:06d}")

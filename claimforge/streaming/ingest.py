@@ -123,9 +123,8 @@ def ingest_claims(
         try:
             # A replayed batch whose folder already committed keeps its files: new
             # file names would look like new input to streams reading bronze.
-            if not store.exists(f"{folder}/_SUCCESS"):
-                good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))))
-                good.select(*[F.col(f.name).cast(f.dataType) for f in pinned.fields]).write.mode("overwrite").parquet(folder)
+            good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))))
+            store.write_once(good.select(*[F.col(f.name).cast(f.dataType) for f in pinned.fields]), folder)
             bad = tagged.filter(~F.coalesce(F.col("ingested"), F.lit(False))).select("source_file").limit(1).collect()
         finally:
             tagged.unpersist()

@@ -3,7 +3,7 @@
 Each function starts a query that drains what is available and stops
 (``availableNow``), resuming from its checkpoint on the next call.  Results
 go to tables in a ``TableStore``; each micro-batch writes its own folder
-with overwrite, so a replayed batch leaves the same table.
+once, so a replayed batch leaves the same table.
 """
 
 from __future__ import annotations
@@ -46,13 +46,13 @@ def _drain(query) -> None:
 def _log_batch(store: TableStore, name: str):
     """Write each micro-batch's updated rows to their own ``batch_id=N`` folder.
 
-    Overwriting the folder makes a replayed batch converge; ``read_latest``
+    A replayed batch finds its folder committed and writes nothing; ``read_latest``
     then takes each key's row from the newest batch.  Each batch writes only
     the keys it changed, never the whole result.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store.path(name)}/batch_id={batch_id}")
+        store.write_once(batch, f"{store.path(name)}/batch_id={batch_id}")
 
     return write
 
@@ -236,7 +236,7 @@ def reject_alert_stream(
                 "share",
             )
         )
-        alerts.write.mode("overwrite").parquet(f"{store.path(REJECT_ALERTS)}/batch_id={batch_id}")
+        store.write_once(alerts, f"{store.path(REJECT_ALERTS)}/batch_id={batch_id}")
 
     query = (
         typed.writeStream.foreachBatch(write_alerts)
