@@ -112,19 +112,6 @@ FIRST_SEEN_SCHEMA = T.StructType(CLAIMS_BRONZE_SCHEMA.fields)
 _SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a claim id's row the first time the id appears, then remember the id."""
-    frames = [b for b in batches]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values(
-        ["landed_at", "source_file", "__ts", "claim_amount", "claim_date"], na_position="last", kind="mergesort"
-    )
-    state.update((True,))
-    yield rows.head(1)[FIRST_SEEN_SCHEMA.names]
-
-
 def first_seen_stream(
     spark: SparkSession,
     store: TableStore,
@@ -142,10 +129,24 @@ def first_seen_stream(
     file's landing position first, so a micro-batch may hold many files and
     still emit exactly what one file per micro-batch would.
     """
+    columns = FIRST_SEEN_SCHEMA.names
+
+    # Defined here so it is shipped to Python workers by value.
+    def first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Emit a claim id's row the first time the id appears, then remember the id."""
+        frames = [b for b in batches]
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values(
+            ["landed_at", "source_file", "__ts", "claim_amount", "claim_date"], na_position="last", kind="mergesort"
+        )
+        state.update((True,))
+        yield rows.head(1)[columns]
+
     lines = _landed_lines(spark, landing_glob, landing_root, listing, max_files_per_trigger)
     keyed = lines.filter(F.col("claim_id").isNotNull()).withColumn("__ts", parse_timestamp("created_timestamp"))
     out = keyed.groupBy("claim_id").applyInPandasWithState(
-        _first_seen, FIRST_SEEN_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+        first_seen, FIRST_SEEN_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
     query = (
         out.writeStream.format("parquet")
