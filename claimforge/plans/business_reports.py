@@ -14,7 +14,7 @@ from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import kpi as kpi_ops
 from claimforge.operators import policies as policy_ops
 from claimforge.operators.dedup import keep_latest
-from claimforge.plans import pipeline as pl
+from claimforge.plans import stages as pl
 from claimforge.sources import feeds
 from claimforge.functions.parsing import utc_timestamp
 

@@ -30,7 +30,7 @@ from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import fraud as fraud_ops
 from claimforge.operators import kpi as kpi_ops
 from claimforge.operators.upsert import upsert
-from claimforge.plans import pipeline as pl
+from claimforge.plans import stages as pl
 from claimforge.plans.policy_job import ACTIVE
 from claimforge.schemas import CLAIMS_BRONZE_SCHEMA, ENRICHED_COLUMNS, GOLD_COLUMNS, POLICY_TABLE_SCHEMA
 from claimforge.session import run_folder

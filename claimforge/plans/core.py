@@ -13,7 +13,7 @@ from claimforge.functions.rules import SEVERITY_FRAUD_ORDER
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import fraud as fraud_ops
 from claimforge.operators import kpi as kpi_ops
-from claimforge.plans import pipeline as pl
+from claimforge.plans import stages as pl
 
 
 def flagship_daily_fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

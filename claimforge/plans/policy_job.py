@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from claimforge.operators import policies as policy_ops
 from claimforge.operators.upsert import upsert
-from claimforge.plans import pipeline as pl
+from claimforge.plans import stages as pl
 from claimforge.schemas import POLICY_BRONZE_SCHEMA, POLICY_TABLE_SCHEMA
 from claimforge.session import run_folder
 from claimforge.sources import feeds

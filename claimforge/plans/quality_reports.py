@@ -19,7 +19,7 @@ from claimforge.functions.parsing import (
 from claimforge.functions.rules import INVALID_AMOUNT, MISSING_POLICY
 from claimforge.operators import claims as claim_ops
 from claimforge.operators.landing import header_check
-from claimforge.plans import pipeline as pl
+from claimforge.plans import stages as pl
 from claimforge.schemas import CLAIM_TEXT_COLUMNS
 from claimforge.sources import feeds
 

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from claimforge.functions.rules import FREQUENT_CLAIMS, HIGH_AMOUNT, OUTSIDE_POLICY
 from claimforge.operators.dedup import keep_latest
 from claimforge.operators.graph import connected_components
-from claimforge.plans import pipeline as pl
+from claimforge.plans import stages as pl
 from claimforge.session import checkpoint_root
 from claimforge.sources import feeds
 
