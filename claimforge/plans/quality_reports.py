@@ -341,19 +341,32 @@ def customer_claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnosis_amount_outliers(spark: SparkSession, data_dir: str, min_rows: int = 20, factor: float = 10.0) -> DataFrame:
     """Silver claims above ``factor`` times the lower median of their diagnosis code.
 
-    The lower median (position ceil(n/2)) is ``percentile_disc(0.5)``, an
-    exact aggregate whose partial buffers merge before the shuffle.
+    The lower median is the amount at position ceil(n/2) in ascending order.
+    It is found exactly without holding a code's values in memory: claims are
+    counted per (code, amount) with partial aggregation, a running count over
+    each code's distinct amounts (a window that spills to disk) locates the
+    position, and the median of each code is joined back to its claims.
     """
+    from pyspark.sql.window import Window
+
     silver = pl.silver_claims(spark, data_dir).filter(
         F.col("diagnosis_code").isNotNull() & F.col("claim_amount").isNotNull()
     )
+    per_amount = silver.groupBy(F.col("diagnosis_code").alias("__code"), F.col("claim_amount").alias("__amount")).agg(
+        F.count(F.lit(1)).alias("__k")
+    )
+    code = Window.partitionBy("__code")
+    running = code.orderBy("__amount").rowsBetween(Window.unboundedPreceding, 0)
+    located = per_amount.select(
+        "__code",
+        "__amount",
+        F.sum("__k").over(running).alias("__upto"),
+        F.sum("__k").over(code).alias("__n"),
+    )
     medians = (
-        silver.groupBy(F.col("diagnosis_code").alias("__code"))
-        .agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY claim_amount)").alias("median"),
-        )
-        .filter(F.col("__n") >= min_rows)
+        located.filter((F.col("__n") >= min_rows) & (F.col("__upto") >= F.ceil(F.col("__n") / 2)))
+        .groupBy("__code")
+        .agg(F.min("__amount").alias("median"))
     )
     joined = silver.join(medians, silver.diagnosis_code == medians["__code"], "inner")
     return joined.filter(F.col("claim_amount") > F.lit(factor) * F.col("median")).select(
