@@ -199,30 +199,34 @@ def landing_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw claim column: nulls, unparseable values, distinct values, longest value.
 
-    One pass computes every column's counts; ``stack`` then turns the single
-    result row into one row per column.
+    Each line is melted into (column, value) pairs and counted per pair with
+    partial aggregation, so a frequent value costs one row per task; every
+    per-column figure, exact distinct counts included, then comes from one
+    small aggregation over those pairs.
     """
     feed = feeds.claim_feed(spark, data_dir)
-    parsers = {"claim_amount": parse_amount, "claim_date": parse_date_prefix, "created_timestamp": parse_timestamp}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in CLAIM_TEXT_COLUMNS:
-        unparsed = (
-            F.count_if(F.col(c).isNotNull() & parsers[c](c).isNull()) if c in parsers else F.lit(0).cast("long")
-        )
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            unparsed.alias(f"{c}__unparsed"),
-            F.count_distinct(c).alias(f"{c}__distinct"),
-            F.max(F.char_length(c)).cast("int").alias(f"{c}__maxlen"),
-        ]
-    wide = feed.agg(*aggs)
-    parts = ", ".join(
-        f"'{c}', `{c}__nulls`, `{c}__unparsed`, `{c}__distinct`, `{c}__maxlen`" for c in CLAIM_TEXT_COLUMNS
-    )
-    return wide.selectExpr(
-        f"stack({len(CLAIM_TEXT_COLUMNS)}, {parts}) AS (column_name, nulls, unparsed, distinct_values, max_length)",
-        "rows",
-    ).select("column_name", "rows", "nulls", "unparsed", "distinct_values", "max_length")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CLAIM_TEXT_COLUMNS])
+    per_value = (
+        feed.select(F.explode(pairs).alias("p"))
+        .select("p.*")
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    value, column = F.col("value"), F.col("column_name")
+    unreadable = (
+        F.when(column == "claim_amount", parse_amount(value).isNull())
+        .when(column == "claim_date", parse_date_prefix(value).isNull())
+        .when(column == "created_timestamp", parse_timestamp(value).isNull())
+        .otherwise(F.lit(False))
+    )
+    zero = F.lit(0).cast("long")
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), zero).alias("nulls"),
+        F.coalesce(F.sum(F.when(value.isNotNull() & unreadable, F.col("n"))), zero).alias("unparsed"),
+        F.count(value).alias("distinct_values"),
+        F.max(F.char_length(value)).cast("int").alias("max_length"),
+    )
 
 
 def preview_claims(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
