@@ -1,12 +1,16 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
-
-Each node starts labelled with itself; every round, a node takes the
-smallest label among itself and its neighbours (one join of edges to labels
-and one grouped ``min``, which aggregates partially before the shuffle, so a
-node with millions of edges costs one row per map task at the exchange).
-Rounds repeat until no label changes.  Lineage is cut with ``checkpoint()``
-into the session's checkpoint folder every few rounds, so a lost executor
-recomputes at most those rounds.
+"""Connected components of an edge list, as iterated DataFrame aggregations.
+
+Each round rewires the graph twice.  In the first step every node connects its
+larger neighbours to its smallest neighbour; in the second step it connects
+its smaller neighbours (and itself) to the smallest of them.  Components are
+preserved, paths shorten by a constant factor per round, and the graph ends
+as one star per component around its least node.  A chain of a thousand
+nodes needs about ten rounds.
+
+Minima are grouped aggregations with a partial step before the shuffle; they
+are joined back to the edges with an ordinary join, which adaptive execution
+splits when one node holds very many edges.  Every round ends in
+``checkpoint()``, so a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -14,41 +18,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
+from claimforge.session import checkpoint_root
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v")
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
     """(node, component) for every node of ``edges``; the component is its least node id.
 
-    Converges in at most (longest shortest path) rounds; ``max_rounds`` only
-    guards against a non-terminating input and raises when reached.
+    Rows with a NULL end are ignored; a node that only has an edge to itself
+    is its own component.  ``max_rounds`` only guards against a
+    non-terminating input and raises when reached.
     """
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
-    )
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    rounds = 0
+    checkpoint_root(edges.sparkSession)
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u IS NOT NULL AND v IS NOT NULL").distinct().checkpoint()
+    stars = given.filter("u != v")
+    before, rounds = None, 0
     while True:
-        rounds += 1
-        offered = both.join(labels, both.b == labels.node).select(F.col("a").alias("node"), "label")
-        merged = (
-            offered.unionByName(labels)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        if rounds % CHECKPOINT_EVERY == 0:
-            merged = merged.checkpoint()
-        else:
-            merged = merged.persist()
-        changed = merged.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        done = changed.limit(1).count() == 0
-        labels.unpersist()
-        if done:
-            return merged.select("node", F.col("label").alias("component"))
-        labels = merged
+        stars = _small_star(_large_star(stars)).checkpoint()
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1000003)).first()
+        if state == before:
+            break
+        before, rounds = state, rounds + 1
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    members = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = stars.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
+    alone = given.filter("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
+    return members.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
