@@ -177,8 +177,9 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         "set_id", F.expr("size(s.codes) - s.missed").alias("needed"), F.explode("s.codes").alias("code")
     )
     shared = (
-        codes.groupBy("code")
-        .agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count(F.lit(1)).alias("uses"))
+        codes.select("code", F.expr("int(set_id & 2147483647)").alias("mark"))
+        .groupBy("code")
+        .agg(F.min("mark").alias("a"), F.max("mark").alias("b"), F.count(F.lit(1)).alias("uses"))
         .filter("a < b")
         .select("code", "uses")
         .checkpoint()
@@ -234,7 +235,13 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             yield pd.concat(found) if found else links().head(0)
         yield links()
 
-    linked = connected_components(cells.mapInPandas(join_cells, "a long, b long"), "a", "b")
+    links = cells.mapInPandas(join_cells, "a long, b long").checkpoint()
+    if weights.filter("blocks > 1").isEmpty():  # each region was joined in one piece, so its links already lead to one node
+        linked = links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+            links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+        )
+    else:
+        linked = connected_components(links, "a", "b")
     named = linked.join(sets, F.col("node") == F.col("set_id")).select("component", "set_id", "first_id")
     least = named.groupBy("component").agg(F.min("first_id").alias("least_id"))
     moved = named.join(least, "component").select("set_id", "least_id")

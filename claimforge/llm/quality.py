@@ -53,18 +53,25 @@ class Rules:
     intercept: float
     weighted: tuple[tuple[float, tuple[tuple[str, bool, float], ...]], ...]
 
-    def score(self) -> Column:
-        """The probability of label 1, from columns named as the statistics."""
-        total = F.lit(self.intercept)
-        for weight, rule in self.weighted:
-            total = total + F.when(holds(rule), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """The probability of label 1 of a text.
 
+        The statistics are bound to a lambda's variable, which keeps the
+        optimizer from computing them again for every comparison.
+        """
+        statistics = F.struct(*[c.alias(n) for n, c in text_statistics(text).items()])
 
-def holds(rule: tuple[tuple[str, bool, float], ...]) -> Column:
+        def total(row: Column) -> Column:
+            parts = [F.when(holds(rule, row), weight).otherwise(0.0) for weight, rule in self.weighted]
+            return sum(parts, F.lit(self.intercept))
+
+        return 1 / (1 + F.exp(-F.transform(F.array(statistics), total)[0]))
+
+
+def holds(rule: tuple[tuple[str, bool, float], ...], row: Column) -> Column:
     out = F.lit(True)
     for name, above, limit in rule:
-        out = out & (F.col(name) > limit if above else F.col(name) <= limit)
+        out = out & (row[name] > limit if above else row[name] <= limit)
     return out
 
 
@@ -80,7 +87,7 @@ def tree_paths(description: str, names: list[str]) -> set[tuple[tuple[str, bool,
     return paths
 
 
-def fit_rules(labelled: DataFrame, names: list[str], trees: int = 16, depth: int = 3, penalty: float = 0.0005) -> Rules:
+def fit_rules(labelled: DataFrame, names: list[str], trees: int = 8, depth: int = 3, penalty: float = 0.0005) -> Rules:
     """Rules from rows of statistics and ``label``, 0 or 1.
 
     With labels of one kind only, the score is constant: that label's share,
@@ -94,8 +101,9 @@ def fit_rules(labelled: DataFrame, names: list[str], trees: int = 16, depth: int
     features = VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, subsamplingRate=0.7).fit(features)
     rules = sorted(tree_paths(forest.toDebugString, names))
-    tested = labelled.select("label", F.array(*[holds(rule).cast("double") for rule in rules]).alias("held"))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False)
+    row = F.struct(*names)
+    tested = labelled.select("label", F.array(*[holds(rule, row).cast("double") for rule in rules]).alias("held"))
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=30, standardization=False)
     model = lasso.fit(tested.select("label", array_to_vector("held").alias("features")))
     kept = tuple((float(w), rule) for w, rule in zip(model.coefficients.toArray(), rules) if w)
     return Rules(float(model.intercept), kept)
@@ -111,15 +119,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Rules:
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
     statistics = text_statistics(F.col("text"))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", *[c.alias(n) for n, c in statistics.items()])
-    return fit_rules(rows.checkpoint(), list(statistics))
+    return fit_rules(rows.coalesce(4).checkpoint(), list(statistics))
 
 
 def score_documents(docs: DataFrame, rules: Rules) -> DataFrame:
     """``docs`` with ``score``, the probability of good quality; a column of that name is replaced."""
-    base = docs.drop("score")
-    statistics = text_statistics(F.col("text"))
-    row = base.select(F.struct(*[F.col(f"`{c}`") for c in base.columns]).alias("_doc"), *[c.alias(n) for n, c in statistics.items()])
-    return row.select("_doc.*", rules.score().alias("score"))
+    return docs.withColumn("score", rules.score(F.col("text")))
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
