@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from claimforge.session import checkpoint_root
 
 
+EDGES_PER_PARTITION = 100_000
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -43,6 +46,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     checkpoint_root(edges.sparkSession)
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u IS NOT NULL AND v IS NOT NULL").distinct().checkpoint()
+    given = given.coalesce(max(1, given.count() // EDGES_PER_PARTITION))
     stars = given.filter("u != v")
     before, rounds = None, 0
     while True:
