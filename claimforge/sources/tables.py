@@ -17,6 +17,8 @@ Hadoop-compatible store (HDFS, object stores) works.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -114,13 +116,14 @@ class TableStore:
     def write_once(self, df: DataFrame, folder: str) -> bool:
         """Write a micro-batch's rows to its own folder unless that folder committed.
 
-        A replayed micro-batch finds its folder committed and leaves it as it
-        is; an attempt that failed before committing left no files, so the
-        rows are appended.  Nothing is deleted either way.
+        Rows are written to a hidden folder first, which takes its final name
+        when complete, so an attempt that fails leaves nothing that readers
+        see.  An incomplete folder of the final name is set aside, not
+        deleted.
         """
         if self.exists(f"{folder}/{_SUCCESS}"):
             return False
-        df.write.mode("append").parquet(folder)
+        swap_in(self.spark, df, folder)
         return True
 
     # -- append tables ------------------------------------------------------
@@ -152,24 +155,32 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> str:
     return target
 
 
+def swap_in(spark: SparkSession, df: DataFrame, folder: str) -> None:
+    """Write ``df`` beside ``folder`` and give it that name, setting aside what had it before.
+
+    Folders that begin with an underscore are invisible to Spark's readers.
+    What was set aside keeps the name ``_replaced-...`` until its owner
+    deletes it.
+    """
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    mark = f"{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"  # a name with "=" would stay visible
+    store = TableStore(spark, parent)
+    df.write.parquet(store.path(f"_new-{mark}"))
+    fs, target = store._fs_path(folder)
+    if fs.exists(target) and not fs.rename(target, store._fs_path(store.path(f"_replaced-{mark}"))[1]):
+        raise OSError(f"could not set aside {folder}")
+    if not fs.rename(store._fs_path(store.path(f"_new-{mark}"))[1], target):
+        raise OSError(f"could not move the new rows to {folder}")
+
+
 def export_parquet(df: DataFrame, path: str, mode: str = "replace") -> str:
-    """Write a table to a Parquet export for downstream consumers.
+    """Write a table to a Parquet folder for downstream consumers.
 
-    ``replace`` publishes a new complete version below ``path`` (readers
-    take the newest committed one, see ``read_export``), so reruns never
-    duplicate rows and no earlier file is deleted; ``append`` adds this
-    run's rows to the folder itself, keeping every run's copy as a history
-    export does.
+    ``replace`` leaves exactly this run's rows in the folder; ``append`` adds
+    them to it, keeping every run's copy as a history export does.
     """
     if mode == "append":
         df.write.mode("append").parquet(path)
-        return path
-    return write_version(df.sparkSession, df, path)
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a replaced export."""
-    _, committed = _version_numbers(spark, path)
-    if not committed:
-        raise FileNotFoundError(f"no committed export below {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{_VERSION_PREFIX}{committed[-1]:06d}")
+    else:
+        swap_in(df.sparkSession, df, path)
+    return path

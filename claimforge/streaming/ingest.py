@@ -3,8 +3,8 @@
 The landing area holds ``.../ingestion_YYYYMMDD/*.csv`` files, each with a
 header line.  A file stream (one checkpoint per deployment) picks up only
 files it has not committed before.  Files may list the standard columns in
-any order, so lines are read positionally and each value is placed by the
-file's own header, taken from the landing listing; a header naming an
+any order, so whole lines are read and each value is placed by the file's own
+header, taken from the landing listing, however wide it is; a header naming an
 unknown column stops ingestion for good at that file (see
 ``operators.landing``).  Every bronze row keeps the nine columns as text plus
 its ``source_file``.
@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimforge.operators.landing import header_check
+from claimforge.operators.landing import header_check, header_fits
 from claimforge.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_BRONZE_SCHEMA
 from claimforge.sources.tables import TableStore
 
-# Widest header the positional reader accepts.
-MAX_COLUMNS = 16
-POSITIONAL = [f"_c{i}" for i in range(MAX_COLUMNS)]
-POSITIONAL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in POSITIONAL])
+#: Age limit of file streams. Late copies keep old modification times, so none may be too old.
+ANY_AGE = "36500d"
+#: One field of a CSV line: quoted with doubled quotes inside, or plain.
+FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
 
 
 class IngestionStopped(RuntimeError):
@@ -66,30 +66,37 @@ def _quote(s: str) -> str:
     return "".join(out)
 
 
-def landing_csv_stream(spark: SparkSession, landing_glob: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Positional CSV lines of newly landed files, with ``source_file`` relative to ``root``."""
-    reader = (
-        spark.readStream.schema(POSITIONAL_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-    )
+def landing_line_stream(spark: SparkSession, landing_glob: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of newly landed files, headers included, as ``line`` with ``source_file`` relative to ``root``."""
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing_glob).withColumn("source_file", relative_to(F.col("_metadata.file_path"), root))
+    return reader.text(landing_glob).select(
+        F.col("value").alias("line"), relative_to(F.col("_metadata.file_path"), root).alias("source_file")
+    )
 
 
 def by_header(lines: DataFrame, columns: list[str] = CLAIM_TEXT_COLUMNS) -> DataFrame:
-    # Values stay text; the pinned schema decides the bronze column types.
-    """Place positional values under the names their file's ``header`` gives them."""
-    names = F.split(F.col("header"), ",")
-    values = F.array(*[F.col(c) for c in POSITIONAL])
+    """Split each ``line`` and place its values under the names that its file's ``header`` gives them.
+
+    Header lines are dropped.  A file whose header is NULL in the listing is
+    read in the standard column order.  Values stay text; an empty unquoted
+    value is NULL.
+    """
+    header = F.coalesce("header", F.lit(",".join(CLAIM_TEXT_COLUMNS)))
+    values = F.regexp_extract_all("line", F.lit(FIELD), 1)
+    data = lines.filter((F.col("line") != header) & ~header_fits("line")).withColumn("__names", F.split(header, ",")).withColumn("__values", values)
     placed = []
     for c in columns:
-        pos = F.array_position(names, c).cast("int")
-        placed.append(F.when(pos > 0, F.element_at(values, pos)).alias(c))
-    keep = [c for c in lines.columns if c not in POSITIONAL and c not in columns]
-    return lines.select(*placed, *keep)
+        raw = F.get("__values", F.array_position("__names", c).cast("int") - 1)
+        placed.append(F.transform(F.array(raw), _value)[0].alias(c))
+    keep = [c for c in lines.columns if c != "line" and c not in columns]
+    return data.select(*placed, *keep)
+
+
+def _value(raw: Column) -> Column:
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inner).when(raw != "", raw)
 
 
 def ingest_claims(
@@ -110,10 +117,9 @@ def ingest_claims(
     never moves past it and later runs stop at the same place.
     """
     pinned = pinned_schema(store, bronze)
-    files = header_check(listing.filter(F.col("feed") == "claims")).select(
-        F.col("file_path").alias("__file"), "header", "ingested"
-    )
-    stream = landing_csv_stream(spark, landing_glob, landing_root, max_files_per_trigger)
+    checked = header_check(listing.filter(F.col("feed") == "claims"))
+    files = checked.select(F.col("file_path").alias("__file"), "header", "ingested")
+    stream = landing_line_stream(spark, landing_glob, landing_root, max_files_per_trigger)
     target = store.path(bronze)
     stop = {"file": None}
 
@@ -129,7 +135,8 @@ def ingest_claims(
         finally:
             tagged.unpersist()
         if bad:
-            stop["file"] = bad[0]["source_file"]
+            first = checked.filter("first_bad").select("file_path").first()
+            stop["file"] = first["file_path"] if first else bad[0]["source_file"]
             raise IngestionStopped(f"unknown column in header of {stop['file']}")
 
     query = (

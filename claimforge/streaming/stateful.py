@@ -22,7 +22,7 @@ from claimforge.operators import claims as claim_ops
 from claimforge.operators.dedup import keep_latest
 from claimforge.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_BRONZE_SCHEMA
 from claimforge.sources.tables import TableStore
-from claimforge.streaming.ingest import by_header, landing_csv_stream
+from claimforge.streaming.ingest import ANY_AGE, by_header, landing_line_stream
 
 DAILY_TOTALS = "claims_daily_live"
 DAILY_TOTALS_SCHEMA = T.StructType(
@@ -74,7 +74,7 @@ def daily_totals_stream(spark: SparkSession, store: TableStore, bronze_path: str
     counts do not depend on how the stream is cut into micro-batches.
     Nothing is dropped for lateness: there is no watermark.
     """
-    bronze = spark.readStream.schema(CLAIMS_BRONZE_SCHEMA).parquet(bronze_path)
+    bronze = spark.readStream.schema(CLAIMS_BRONZE_SCHEMA).option("maxFileAge", ANY_AGE).parquet(bronze_path)
     valid = claim_ops.validate_claims(claim_ops.type_claims(bronze)).filter(F.col("is_valid"))
     lines = valid.select("claim_date", F.lit(1).alias("lines"), "claim_amount", F.lit(0).alias("claims"))
     ids = (
@@ -104,7 +104,7 @@ def daily_totals_stream(spark: SparkSession, store: TableStore, bronze_path: str
 def _landed_lines(spark: SparkSession, landing_glob: str, landing_root: str, listing: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
     """Streamed claim lines with their file's arrival time, columns placed by header."""
     files = listing.filter(F.col("feed") == "claims").select(F.col("file_path").alias("__file"), "landed_at", "header")
-    stream = landing_csv_stream(spark, landing_glob, landing_root, max_files_per_trigger)
+    stream = landing_line_stream(spark, landing_glob, landing_root, max_files_per_trigger)
     return by_header(stream.join(files, stream.source_file == files["__file"], "inner")).drop("__file", "header")
 
 
