@@ -9,6 +9,8 @@ A window partitioned by customer would send every claim of a hot customer
 are first summed per (customer, day) with partial aggregation before the
 shuffle; the RANGE window then runs over at most one row per calendar day
 of a customer, and the frame totals are joined back on (customer, day).
+Claims that hold at most one row per customer and day already, as one refined
+batch does, skip the sums and the join: the window runs over them directly.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from claimforge.functions.rules import DEFAULT_FRAUD_ORDER, fraud_flag_expr, risk_score_expr
 from claimforge.operators.dedup import keep_latest
@@ -34,22 +36,28 @@ _N = "__amount_n"
 _IDS = "__id_n"
 
 
-def trailing_metrics(claims: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+def _frame(lookback_days: int) -> WindowSpec:
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("claim_date").cast("long"))
+    return by_day.rangeBetween(-int(lookback_days), 0)
+
+
+def trailing_metrics(claims: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS, one_per_day: bool = False) -> DataFrame:
     """Add ``avg_claim_amount`` and ``claim_count_30d`` over the trailing frame.
 
     ``avg_claim_amount`` is the mean of non-NULL amounts in the frame (NULL
     if none); ``claim_count_30d`` counts non-NULL claim ids in the frame.
+    ``one_per_day`` states that no customer has two claims of one date.
     """
+    frame = _frame(lookback_days)
+    if one_per_day:
+        return claims.withColumns(
+            {"avg_claim_amount": F.avg("claim_amount").over(frame), "claim_count_30d": F.count("claim_id").over(frame)}
+        )
     daily = claims.groupBy("customer_id", "claim_date").agg(
         F.sum("claim_amount").alias(_SUM),
         F.count("claim_amount").alias(_N),
         F.count("claim_id").alias(_IDS),
     )
-    frame = (
-        Window.partitionBy("customer_id")
-        .orderBy(F.unix_date("claim_date").cast("long"))
-        .rangeBetween(-int(lookback_days), 0)
-    )
     framed = daily.select(
         F.col("customer_id").alias("__c"),
         F.col("claim_date").alias("__d"),
@@ -71,9 +79,10 @@ def score_claims(
     enriched: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     order: Sequence[str] = DEFAULT_FRAUD_ORDER,
+    one_per_day: bool = False,
 ) -> DataFrame:
     """The scored snapshot in the gold serving schema."""
-    return apply_fraud_rules(trailing_metrics(enriched, lookback_days), order).select(*GOLD_COLUMNS)
+    return apply_fraud_rules(trailing_metrics(enriched, lookback_days, one_per_day), order).select(*GOLD_COLUMNS)
 
 
 def latest_scored_claim(scored: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql.window import Window
 
 from claimforge.functions.parsing import days_between, month_start, strip_ws
 from claimforge.functions.rules import FREQUENT_CLAIMS, HIGH_AMOUNT, NORMAL, OUTSIDE_POLICY
-from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import kpi as kpi_ops
 from claimforge.operators import policies as policy_ops
 from claimforge.operators.dedup import keep_latest
@@ -18,15 +17,11 @@ from claimforge.plans import stages as pl
 from claimforge.sources import feeds
 from claimforge.functions.parsing import utc_timestamp
 
+
 def _flagged():
     return F.col("fraud_flag") != F.lit(NORMAL)
 
 
-def claims_gold_scoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored snapshot of every enriched claim (30-day frame)."""
-    return pl.scored_claims(spark, data_dir)
-
-
 def coverage_all_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage judged against each claim's policy, active or expired."""
     partners = pl.refined_policies(spark, data_dir)
@@ -491,15 +486,6 @@ def policy_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_daily_load_result(spark: SparkSession, data_dir: str, as_of: dt.date = pl.DEFAULT_AS_OF) -> DataFrame:
-    """Both policy tables of the daily load at ``as_of``, as one frame."""
-    return pl.refined_policies(spark, data_dir, as_of)
-
-
-def enrichment_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_ops.latest_claim(pl.enriched_before_dedup(spark, data_dir))
-
-
 def claim_burst_episodes(spark: SparkSession, data_dir: str, gap_days: int = 25, burst_claims: int = 4) -> DataFrame:
     """Each customer's silver claims split into episodes at gaps of more than ``gap_days``.
 

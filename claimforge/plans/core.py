@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.functions.rules import SEVERITY_FRAUD_ORDER
+from claimforge.functions.rules import SEVERITY_FRAUD_ORDER, fraud_flag_expr
 from claimforge.operators import claims as claim_ops
 from claimforge.operators import fraud as fraud_ops
 from claimforge.operators import kpi as kpi_ops
@@ -69,18 +69,12 @@ def fraud_rules_severity_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_flag_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the 30-day flag and the whole-history flag of each claim pair up.
 
-    Both scorings share one enriched input; the per-customer windows are
-    computed twice over (customer, day) totals, and the two flags are paired
-    on ``claim_id`` (the NULL-id row with itself).
+    Both frames are windows over the same partitions and order, so one pass
+    over the enriched claims computes the two flags side by side.
     """
-    enriched = pl.enriched_claims(spark, data_dir)
-    short = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(enriched)).select(
-        "claim_id", "claim_amount", F.col("fraud_flag").alias("flag_30")
-    )
-    whole = fraud_ops.apply_fraud_rules(
-        fraud_ops.trailing_metrics(enriched, fraud_ops.WHOLE_HISTORY_LOOKBACK_DAYS)
-    ).select(F.col("claim_id").alias("__id"), F.col("fraud_flag").alias("flag_all"))
-    paired = short.join(whole, short.claim_id.eqNullSafe(whole["__id"]), "inner")
-    return paired.groupBy("flag_30", "flag_all").agg(
+    flagged = pl.enriched_claims(spark, data_dir)
+    for name, days in (("flag_30", fraud_ops.DEFAULT_LOOKBACK_DAYS), ("flag_all", fraud_ops.WHOLE_HISTORY_LOOKBACK_DAYS)):
+        flagged = fraud_ops.trailing_metrics(flagged, days, one_per_day=True).withColumn(name, fraud_flag_expr())
+    return flagged.groupBy("flag_30", "flag_all").agg(
         F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("total_amount")
     )

@@ -92,22 +92,26 @@ def _typical(df: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature row per scored claim (non-NULL id).
+def claim_features(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
+    """One feature row, with its ``label``, per scored claim that ``labels`` (``claim_id``, ``label``) holds.
 
     Amounts are compared with what is typical for the same customer, claim
     type, diagnosis and hospital (medians from grouped aggregates joined
-    back by key), since a spike matters relative to its context.
+    back by key), since a spike matters relative to its context.  The scored
+    claims are written once; every aggregate reads them from there, and only
+    labelled claims take part in the joins.
     """
     from claimforge.operators import fraud as fraud_ops
 
+    checkpoint_root(spark)
     enriched = pl.enriched_claims(spark, data_dir)
-    scored = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(enriched))
-    scored = scored.withColumn("__type", F.upper(F.trim("claim_type")))
+    every = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(enriched, one_per_day=True))
+    every = every.withColumn("__type", F.upper(F.trim("claim_type"))).checkpoint()
+    scored = every.join(labels, "claim_id")
     for col, name in [("customer_id", "customer"), ("__type", "type"), ("diagnosis_code", "diagnosis"), ("hospital_id", "hospital")]:
-        typical = _typical(scored, col, name)
+        typical = _typical(every, col, name)
         scored = scored.join(typical, scored[col].eqNullSafe(typical[f"__{name}"]), "left").drop(f"__{name}")
-    per_customer = scored.groupBy(F.col("customer_id").alias("__cid")).agg(F.count(F.lit(1)).alias("customer_claims"))
+    per_customer = every.groupBy(F.col("customer_id").alias("__cid")).agg(F.count(F.lit(1)).alias("customer_claims"))
     scored = scored.join(per_customer, scored.customer_id.eqNullSafe(per_customer["__cid"]), "left")
     # Coverage and holder against the claim's policy whatever its status.
     policies = pl.refined_policies(spark, data_dir).select(
@@ -118,7 +122,7 @@ def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = scored.join(policies, scored.policy_id == policies["__pid"], "left")
     # Claims of the same customer within 25 days either side, from per-day counts.
-    daily = enriched.groupBy(F.col("customer_id").alias("__nc"), F.col("claim_date").alias("__nd")).agg(
+    daily = every.groupBy(F.col("customer_id").alias("__nc"), F.col("claim_date").alias("__nd")).agg(
         F.count(F.lit(1)).alias("__n")
     )
     around = Window.partitionBy("__nc").orderBy(F.unix_date("__nd")).rangeBetween(-25, 25)
@@ -131,8 +135,9 @@ def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     def ratio(name: str) -> Column:
         return F.coalesce(F.try_divide("claim_amount", f"__typical_{name}"), F.lit(1.0)).alias(f"amount_to_{name}")
 
-    return scored.filter(F.col("claim_id").isNotNull()).select(
+    return scored.select(
         "claim_id",
+        "label",
         F.log1p(F.greatest(F.coalesce("claim_amount", F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         F.coalesce(F.try_divide("claim_amount", "avg_claim_amount"), F.lit(1.0)).alias("amount_to_avg"),
         ratio("customer"),
@@ -163,7 +168,7 @@ def _held_out() -> F.Column:
 
 def train_fraud_model(spark: SparkSession, data_dir: str, classifier=None):
     """Fit the classifier on labelled claims outside the held-out set."""
-    data = claim_features(spark, data_dir).join(labelled_reviews(spark, data_dir), "claim_id")
+    data = claim_features(spark, data_dir, labelled_reviews(spark, data_dir)).checkpoint()
     train = data.filter(~_held_out())
     clf = classifier or GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, seed=7)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), clf]).fit(train)

@@ -3,7 +3,8 @@
 Each function builds a lazy plan from a data folder of landed feeds.  The
 defaults are the clock of a run at the end of 2024: policies as of
 ``DEFAULT_AS_OF`` and processing stamped ``DEFAULT_RUN_TS`` (UTC).  The
-whole claim feed forms one refinement micro-batch.
+whole claim feed forms one refinement micro-batch, so enriched claims hold at
+most one row per customer and day.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def scored_claims(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """The scored snapshot (gold schema) of every enriched claim."""
-    return fraud_ops.score_claims(enriched_claims(spark, data_dir, as_of, run_ts), lookback_days, order)
+    return fraud_ops.score_claims(enriched_claims(spark, data_dir, as_of, run_ts), lookback_days, order, one_per_day=True)
 
 
 def refined_policy_frame(policy_records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -116,7 +117,7 @@ def scored_frame(
 ) -> DataFrame:
     """Scored snapshot from raw claim bronze and raw policy records."""
     active = policy_ops.split_status(refined_policy_frame(policy_records, as_of))[0]
-    return fraud_ops.score_claims(enriched_frame(claims_bronze, active, run_ts), lookback_days, order)
+    return fraud_ops.score_claims(enriched_frame(claims_bronze, active, run_ts), lookback_days, order, one_per_day=True)
 
 
 def scored_with_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,5 @@ def scored_with_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps ``hospital_id`` without a join back on ``claim_id``.
     """
     enriched = enriched_claims(spark, data_dir)
-    metrics = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(enriched))
+    metrics = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(enriched, one_per_day=True))
     return metrics.select(*GOLD_COLUMNS, "hospital_id")
-
-
