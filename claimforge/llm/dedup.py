@@ -3,7 +3,8 @@
 The first pass marks, in a fixed-size Bloom filter, the cells into which more
 than one row falls.  The second pass tests every row against it: a row alone
 in its cell is surely unique and passes straight through; only the others are
-grouped by their full digest.
+grouped by their full digest.  Texts are read once: both passes work on a
+written table of ids and digests.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.llm import bloom
+from claimforge.session import checkpoint_root
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -24,10 +26,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     most code points stays, of those the smallest doc_id.  Rows that repeat a
     doc_id count as members; ``kept`` holds for each that has the kept id.
     """
+    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     digests = docs.select(
         "doc_id", F.sha2(F.translate(text, WHITE_SPACE, ""), 256).alias("text_sha256"), F.length(text).alias("n_chars")
-    )
+    ).checkpoint()
     cells = digests.select(bloom.cell("text_sha256").alias("cell"))
     repeated = bloom.filter_of_cells(cells.groupBy("cell").count().filter("count > 1").select("cell"))
 
