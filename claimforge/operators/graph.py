@@ -10,7 +10,9 @@ nodes needs about ten rounds.
 Minima are grouped aggregations with a partial step before the shuffle; they
 are joined back to the edges with an ordinary join, which adaptive execution
 splits when one node holds very many edges.  Every round ends in
-``checkpoint()``, so a lost executor recomputes one round at most.
+``checkpoint()``, so a lost executor recomputes one round at most.  Between
+shuffles, edges lie in partitions of about ``EDGES_PER_PARTITION``, so that
+many rounds over few edges do not leave thousands of tiny shuffle files.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 
 from claimforge.session import checkpoint_root
 
-
 EDGES_PER_PARTITION = 100_000
 
 
@@ -30,11 +31,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, parts: int) -> DataFrame:
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u != v")
     least = down.groupBy("u").agg(F.min("v").alias("m"))
     moved = down.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).coalesce(parts).distinct().coalesce(parts)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
@@ -46,11 +47,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     checkpoint_root(edges.sparkSession)
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u IS NOT NULL AND v IS NOT NULL").distinct().checkpoint()
-    given = given.coalesce(max(1, given.count() // EDGES_PER_PARTITION))
+    parts = max(1, given.count() // EDGES_PER_PARTITION)
+    given = given.coalesce(parts)
     stars = given.filter("u != v")
     before, rounds = None, 0
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = _small_star(_large_star(stars).coalesce(parts), parts).checkpoint()
         state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1000003)).first()
         if state == before:
             break
