@@ -98,3 +98,14 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf_small):
 def test_dedup_limits_groups_before_the_shuffle(spark, sf_small):
     plan = core.dedup_customer_day(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_components_of_chains_hubs_and_loops(spark):
+    """A chain of 200, a hub with 50 repeated edges, a node linked only to itself, and NULL ends."""
+    from claimforge.operators.graph import connected_components
+
+    chain = [(i + 1, i) for i in range(1, 200)]
+    hub = [(1000 + i, 900) for i in range(50)] * 2
+    edges = spark.createDataFrame([*chain, *hub, (5000, 5000), (None, 7), (8, None)], "src long, dst long")
+    found = sorted((r.node, r.component) for r in connected_components(edges, max_rounds=20).collect())
+    assert found == [(i, 1) for i in range(1, 201)] + [(900, 900)] + [(1000 + i, 900) for i in range(50)] + [(5000, 5000)]
