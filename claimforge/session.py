@@ -7,6 +7,7 @@ read the shared checkpoint folder from the session instead of inventing one.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,7 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach.  Only
     when it is unset (a local session, as in tests) is a fresh local folder
-    created and registered as the session's checkpoint folder.
+    created and registered as the session's checkpoint folder; on a cluster
+    a missing setting is an error, since executors share no local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -45,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="claimforge-")
         try:
             spark.sparkContext.setCheckpointDir(root)

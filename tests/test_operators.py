@@ -109,3 +109,20 @@ def test_components_of_chains_hubs_and_loops(spark):
     edges = spark.createDataFrame([*chain, *hub, (5000, 5000), (None, 7), (8, None)], "src long, dst long")
     found = sorted((r.node, r.component) for r in connected_components(edges, max_rounds=20).collect())
     assert found == [(i, 1) for i in range(1, 201)] + [(900, 900)] + [(1000 + i, 900) for i in range(50)] + [(5000, 5000)]
+
+
+@pytest.mark.parametrize("master, allowed", [("local[8]", True), ("local", True), ("yarn", False), ("local-cluster[3,2,1024]", False)])
+def test_only_local_sessions_make_their_own_checkpoint_folder(master, allowed):
+    from types import SimpleNamespace
+    from unittest.mock import MagicMock
+
+    from claimforge.session import checkpoint_root
+
+    settings = {"spark.master": master}
+    context = MagicMock(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__), sparkContext=context)
+    if allowed:
+        assert checkpoint_root(session) == settings["spark.checkpoint.dir"]
+    else:
+        with pytest.raises(RuntimeError):
+            checkpoint_root(session)
