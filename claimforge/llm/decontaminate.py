@@ -6,8 +6,9 @@ where a run of shared shingles starts.  Windows and items are fingerprinted
 with SimHash; fingerprints are cut into one block more than ``RADIUS``, so a
 window within that many bits of an item agrees with it in at least one block,
 and no candidate is missed.  Candidates are then verified by the exact
-similarity of their shingle sets, in which shingles that many items share
-weigh less.
+similarity of their shingle sets, by count or with less weight on shingles that
+many items share, whichever is greater.  By weight, a window must hold half of
+the item, so that instructions common to many items are no match by themselves.
 
 Everything runs as built-in functions.  Words are maximal runs of letters and
 digits, lower-cased, so punctuation and line breaks do not hide a passage.
@@ -119,11 +120,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weighted = item_shingles.join(uses, "code").groupBy("item_id").agg(
         F.map_from_entries(F.collect_list(F.struct("code", 1 / F.col("uses")))).alias("weights")
     )
-    weight = lambda codes: F.aggregate(codes, F.lit(0.0), lambda total, code: total + F.coalesce(F.col("weights")[code], F.lit(1.0)))
     both = F.filter("codes", lambda code: F.col("weights")[code].isNotNull())
+    held = F.aggregate(both, F.lit(0.0), lambda total, code: total + F.col("weights")[code])
     item_weight = F.aggregate(F.map_values("weights"), F.lit(0.0), lambda total, w: total + w)
-    compared = candidates.join(near(weighted), "item_id").select("doc_id", "item_id", "at", "item_size", weight(both).alias("shared"), (weight(F.col("codes")) + item_weight).alias("sum"))
-    similar = compared.withColumn("similarity", F.col("shared") / (F.col("sum") - F.col("shared"))).filter(F.col("similarity") >= SIMILARITY - 1e-9)
+    compared = candidates.join(near(weighted), "item_id").select(
+        "doc_id", "item_id", "at", "item_size", F.size(both).alias("shared"), F.size("codes").alias("n"), F.size("weights").alias("item_n"), held.alias("held"), item_weight.alias("item_weight")
+    )
+    # A shingle that the item lacks weighs as much as the item's own do on average.
+    foreign = F.col("n") - F.col("shared")
+    by_weight = F.col("held") / (F.col("item_weight") * (1 + foreign / F.col("item_n")))
+    by_count = F.col("shared") / (F.col("item_n") + foreign)
+    similar = compared.filter("held >= item_weight / 2").withColumn("similarity", F.greatest(by_weight, by_count)).filter(F.col("similarity") >= SIMILARITY - 1e-9)
     best = similar.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("at")).alias("minus_at"), "item_size")).alias("best"))
     return best.select(
         "doc_id", "item_id", F.least(F.col("best.similarity"), F.lit(1.0)).alias("similarity"), (-F.col("best.minus_at")).alias("first_word"), (F.col("best.item_size") + SHINGLE - 1).alias("n_words")

@@ -139,6 +139,19 @@ def test_benchmark_passages_are_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {(1, 1, 300, 20), (4, 2, 0, 50)}
 
 
+def test_edited_copies_of_items_with_common_text_are_found(spark):
+    """Items 1 and 2 are equal; the others begin with the same instructions."""
+    swap = lambda text, at: " ".join("changed" if i == at else w for i, w in enumerate(text.split()))
+    twice, asked = prose(1, 50), prose(2, 35)
+    items = [(1, twice), (2, twice)] + [(i, f"{asked} {prose(i, 20)}") for i in range(3, 18)]
+    rows = [(1, swap(twice, 25)), (2, swap(items[2][1], 45)), (3, f"{asked} {prose(9, 5)}"), (4, swap(items[3][1], 15))]
+    items += [(18, f"{asked} {prose(18, 3)}")]
+    found = decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    similarity = {(r.doc_id, r.item_id): r.similarity for r in found}
+    assert set(similarity) == {(1, 1), (1, 2), (2, 3), (4, 4)}
+    assert similarity[1, 1] == pytest.approx(41 / 51) and similarity[2, 3] == pytest.approx(46 / 56)
+
+
 def test_main_text_of_pages(spark):
     frame = "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Home</a></nav>%s<footer>(c)</footer>"
     pages = [
