@@ -35,9 +35,9 @@ def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_sha
     onward = filling.rowsBetween(0, Window.unboundedFollowing)
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(everything) * total_share - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
-    offered = limited.withColumn("offer", left / F.sum("weight").over(onward))
-    # The first source whose offer stays within its limit sets the level for all after it.
-    level = F.min(F.when(F.col("offer") <= F.col("level"), F.struct("level", "offer"))).over(Window.partitionBy())
+    offered = limited.withColumn("offer", left / F.sum("weight").over(onward)).withColumn("place", F.row_number().over(filling))
+    # The first source whose offer stays within its limit sets the level for all after it, those of an equal level too.
+    level = F.min(F.when(F.col("offer") <= F.col("level"), F.struct("place", "offer"))).over(Window.partitionBy())
     return offered.withColumn("final", level["offer"]).select(
         "source",
         "source_size",

@@ -122,6 +122,11 @@ def test_targets_stop_at_twice_the_source(spark):
     assert targets == {"a": 20.0, "b": pytest.approx(295 * 2 / 3), "c": pytest.approx(295 / 3), None: 0.0}
 
 
+def test_sources_that_fill_up_together_share_by_weight(spark):
+    sizes = spark.createDataFrame([("a", 500), ("b", 200), ("c", 100)], "source string, size long")
+    assert {r.source: r.target for r in mixing.source_rates(sizes).collect()} == pytest.approx({"a": 750, "b": 300, "c": 150})
+
+
 def test_mix_repeats_whole_documents(docs):
     taken = {r.doc_id: r.copies for r in mixing.mixed_copies(docs).collect()}
     mixed = mixing.mix(docs)
