@@ -172,6 +172,21 @@ def test_main_text_of_pages(spark):
     assert main_text.main_text(main_text.visible_lines(pages[1][2]), main_text.visible_lines(pages[2][2])) == "Own words"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<p class='notice'>Mind<p>%s</p><p>Two</p>",
+        "<div class='content has-sidebar'><p>%s</p><p>Two</p></div><div class='left sidebar'>Side</div>",
+        "<form><nav>Home</nav><div>%s</div><div>Two</div><footer>(c)</footer></form>",
+        "<div class='content sidebar-right'><main>%s<p>Two</main><div class='ad'>Buy</div></div>",
+        "<html><head><title>t</title><meta charset='utf-8'><body>%s<p>Two</body>",
+        "<div>%s</div><div>Two</div><section id='comments'><article>A comment longer than the page</article></section>",
+    ],
+)
+def test_articles_in_ordinary_markup_stay(page):
+    assert main_text.main_text(main_text.visible_lines(page % "One"), []) == "One\n\nTwo"
+
+
 def test_length_histogram(spark):
     lengths = spark.createDataFrame([(1, 3), (2, 3), (3, 10), (4, 0)], "doc_id long, n_tokens long")
     rows = {r.context_limit: r for r in token_counts.length_histogram(lengths).collect()}
