@@ -187,6 +187,21 @@ def test_articles_in_ordinary_markup_stay(page):
     assert main_text.main_text(main_text.visible_lines(page % "One"), []) == "One\n\nTwo"
 
 
+def test_main_text_does_not_depend_on_partitions(spark):
+    rows = [(i, f"http://{'abc'[i // 9]}.example/{i:02}", f"<div>Menu</div><div>Own {i}</div><div>Notice</div>") for i in range(20)] + [(20, "http://d.example/", "<div>Menu</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (1, 7, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            texts = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+            assert texts == {i: f"Own {i}" for i in range(20)} | {20: "Menu"}
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_length_histogram(spark):
     lengths = spark.createDataFrame([(1, 3), (2, 3), (3, 10), (4, 0)], "doc_id long, n_tokens long")
     rows = {r.context_limit: r for r in token_counts.length_histogram(lengths).collect()}
