@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.llm import decontaminate, dedup, jaccard_join, main_text, mixing, quality, sharding, token_counts, toxicity
+from claimforge.llm import collocations, decontaminate, dedup, jaccard_join, main_text, mixing, passages, quality, sharding, token_counts, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens within every context limit."""
     return token_counts.token_report(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    return passages.removal_report(table(spark, data_dir, "documents"))
