@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def join_claims_policies(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return claims.join(p, "policy_id", "left")
 
 
-def derive_enriched(joined: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Coverage, claim-to-sum ratio, quality flags, lineage and the run stamp."""
+def derive_enriched(joined: DataFrame, run_ts: dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Coverage, claim-to-sum ratio, quality flags, lineage and the run stamp; ``keep`` names further columns to carry."""
     matched = F.coalesce(F.col(_MATCHED), F.lit(False))
     within = F.when(
         F.col("claim_date").between(F.col("policy_start_date"), F.col("policy_end_date")), "YES"
@@ -64,6 +65,7 @@ def derive_enriched(joined: DataFrame, run_ts: dt.datetime | None = None) -> Dat
         F.col("source_file").alias("claim_source_file"),
         "policy_source_file",
         stamp.alias("ingestion_time"),
+        *keep,
     )
 
 

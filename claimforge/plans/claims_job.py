@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimforge.functions.parsing import utc_timestamp
 from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import fraud as fraud_ops
 from claimforge.operators import kpi as kpi_ops
+from claimforge.operators.delta import changed_rows
+from claimforge.operators.landing import ingestible_files
 from claimforge.operators.upsert import upsert
 from claimforge.plans import stages as pl
-from claimforge.plans.policy_job import ACTIVE
+from claimforge.plans.policy_job import ACTIVE, run_policy_day
 from claimforge.schemas import CLAIMS_BRONZE_SCHEMA, ENRICHED_COLUMNS, GOLD_COLUMNS, POLICY_TABLE_SCHEMA
 from claimforge.session import run_folder
 from claimforge.sources import feeds
@@ -42,6 +45,7 @@ BRONZE = "claims_brnz_raw"
 ENRICHED = "claims_policy_silver"
 GOLD_SNAPSHOT = "claims_gold_temp"
 GOLD = "claims_gold"
+GOLD_EXPORTED = "claims_gold_exported"
 KPI = "claims_kpi_gold"
 
 
@@ -107,6 +111,20 @@ class ClaimsRun:
     def export_gold(self, export_dir: str, mode: str = "replace") -> None:
         export_parquet(self.store.read(GOLD), export_dir, mode)
 
+    def export_gold_changes(self, export_dir: str) -> str:
+        """Write the gold rows that are new or changed since the last export to their own folder, and return it.
+
+        What was exported stays in the table ``claims_gold_exported``, whose
+        rows the next export is compared with; it moves on only after the
+        export is complete, so an export that fails is made again.
+        """
+        gold = self.store.read(GOLD)
+        changes = changed_rows(gold, self.store.read(GOLD_EXPORTED, gold.schema), "claim_id", "ingestion_time")
+        folder = f"{export_dir.rstrip('/')}/{self.run_ts:%Y%m%dT%H%M%S}"
+        export_parquet(changes, folder, "replace")
+        self.store.overwrite(GOLD_EXPORTED, gold)
+        return folder
+
     def after_refinement(self, gold_export: str | None = None, kpi_export: str | None = None, export_mode: str = "replace") -> None:
         """Enrichment, scoring, KPIs and exports: everything downstream of silver."""
         self.enrich()
@@ -132,8 +150,6 @@ def new_run(spark: SparkSession, name: str, run_ts: dt.datetime = pl.DEFAULT_RUN
 
 def _prepared_run(spark: SparkSession, data_dir: str, name: str, **kw) -> ClaimsRun:
     """A run over fresh tables with the whole claim feed in bronze and policies loaded."""
-    from claimforge.plans.policy_job import run_policy_day
-
     run = new_run(spark, name, **kw)
     run_policy_day(run.policy_store, feeds.policy_feed(spark, data_dir), pl.DEFAULT_AS_OF)
     stage_bronze(run.store, feeds.claim_feed(spark, data_dir))
@@ -203,6 +219,47 @@ def upsert_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def run_day(run: ClaimsRun, day: dt.date, policy_records: DataFrame, new_claims: DataFrame) -> bool:
+    """The policy job of ``day`` and, if that loaded policies, the claims job at the end of the day.
+
+    ``new_claims`` are the bronze lines of the files landed since the last
+    run that passed the freshness gate; they form one micro-batch.  Returns
+    False, with the claims tables as they were, when the gate stops the run.
+    """
+    run_policy_day(run.policy_store, policy_records, day)
+    active = run.policy_store.read(ACTIVE, POLICY_TABLE_SCHEMA)
+    if kpi_ops.freshness(active, day).first()["status"] != "fresh":
+        return False
+    run.run_ts = dt.datetime.combine(day, dt.time(23, 59, 59))
+    stage_bronze(run.store, new_claims)
+    run.refine()
+    run.after_refinement(run.path("_exports/claims_gold"), run.path("_exports/claims_KPI_gold"))
+    return True
+
+
+def lines_landed(spark: SparkSession, data_dir: str, after: dt.date | None, until: dt.date) -> DataFrame:
+    """Bronze lines of claims files that landed after the end of one day and by the end of another, up to the first drifted header."""
+    files = ingestible_files(feeds.landed_files(spark, data_dir), dt.datetime.combine(until, dt.time(23, 59, 59)))
+    if after is not None:
+        files = files.filter(F.col("landed_at") > utc_timestamp(dt.datetime.combine(after, dt.time(23, 59, 59))))
+    return feeds.claim_feed(spark, data_dir).join(files.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
+
+
+def gold_delta_export(
+    spark: SparkSession, data_dir: str, days: tuple[dt.date, ...] = (dt.date(2023, 7, 1), dt.date(2024, 12, 31))
+) -> DataFrame:
+    """Run the jobs on each of ``days``, exporting the gold changes after each run; returns the last export."""
+    run = new_run(spark, "claims-delta")
+    last = folder = None
+    for day in days:
+        if run_day(run, day, feeds.policy_feed(spark, data_dir), lines_landed(spark, data_dir, last, day)):
+            last = day
+            folder = run.export_gold_changes(run.path("_exports/claims_gold_changes"))
+    if folder is None:
+        raise kpi_ops.StalePolicyData(f"no policies were loaded on any of {days}")
+    return spark.read.parquet(folder)
+
+
 @dataclass
 class RunReport:
     """What one claims run did: where ingestion stopped and the enrichment counts."""
