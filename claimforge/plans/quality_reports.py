@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.functions.parsing import (
-    AMOUNT_PATTERN,
-    DATE_PATTERN,
-    INTEGER_PATTERN,
-    TIMESTAMP_PATTERN,
     month_start,
     parse_amount,
     parse_date_prefix,
@@ -20,8 +16,12 @@ from claimforge.functions.rules import INVALID_AMOUNT, MISSING_POLICY
 from claimforge.operators import claims as claim_ops
 from claimforge.operators.landing import header_check
 from claimforge.plans import stages as pl
+from claimforge.plans.claims_job import BRONZE
 from claimforge.schemas import CLAIM_TEXT_COLUMNS
+from claimforge.session import run_folder
 from claimforge.sources import feeds
+from claimforge.sources.schemas import StoredSchema, infer_column_types, text_schema
+from claimforge.sources.tables import TableStore
 
 
 def reject_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,50 +250,16 @@ def claims_schema_drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_claim_schema(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Column types inferred from claim lines of files with an accepted header.
 
-    The inferred schema is stored as JSON (``_schemas/claims_inferred.json``
-    under ``store_root``, by default a new run folder) for later runs to pin.
+    The schema is stored in the tables folder ``store_root`` (by default a new
+    run folder), where the first ingestion run into that folder finds it.
     """
-    from pyspark.sql import types as T
-
-    from claimforge.session import run_folder
-    from claimforge.sources.tables import TableStore
-
     ok = header_check(feeds.landed_files(spark, data_dir).filter(F.col("feed") == "claims")).filter("header_ok")
-    feed = feeds.claim_feed(spark, data_dir).join(
-        ok.select(F.col("file_path").alias("source_file")), "source_file", "left_semi"
-    )
+    feed = feeds.claim_feed(spark, data_dir).join(ok.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
     inferred = infer_column_types(feed, CLAIM_TEXT_COLUMNS).persist()
-    names = {"bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType()}
-    rows = sorted(inferred.collect(), key=lambda r: r.position)
-    schema = T.StructType([T.StructField(r.column_name, names.get(r.data_type, T.StringType())) for r in rows])
-    store = TableStore(spark, store_root or run_folder(spark, "claims-schema"))
-    store.write_text(store.path("_schemas/claims_inferred.json"), schema.json())
+    StoredSchema(TableStore(spark, store_root or run_folder(spark, "claims-schema")), BRONZE).add(text_schema(inferred))
     return inferred
 
 
-def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Narrowest of bigint, double, date, timestamp that every non-NULL value fits, else string."""
-    aggs = []
-    for c in columns:
-        s = strip_ws(c)
-        fits = {
-            "bigint": s.rlike(INTEGER_PATTERN) & s.try_cast("long").isNotNull(),
-            "double": s.rlike(AMOUNT_PATTERN),
-            "date": s.rlike(DATE_PATTERN) & F.try_to_date(s, "yyyy-MM-dd").isNotNull(),
-            "timestamp": parse_timestamp(c).isNotNull(),
-        }
-        for t, test in fits.items():
-            aggs.append(F.bool_and(F.col(c).isNull() | test).alias(f"{c}__{t}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns, start=1):
-        kind = F.lit("string")
-        for t in ["timestamp", "date", "double", "bigint"]:
-            kind = F.when(F.coalesce(F.col(f"{c}__{t}"), F.lit(True)), F.lit(t)).otherwise(kind)
-        rows.append(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), kind.alias("data_type")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
 def dedup_row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each refinement and enrichment stage, in one row.
 

@@ -46,29 +46,32 @@ POLICY_BRONZE_SCHEMA = T.StructType(
 
 POLICY_TABLE_SCHEMA = T.StructType(POLICY_BRONZE_SCHEMA.fields + [T.StructField("policy_status", T.StringType())])
 
-ENRICHED_COLUMNS = [
-    "claim_id",
-    "policy_id",
-    "customer_id",
-    "claim_amount",
-    "claim_date",
-    "claim_type",
-    "hospital_id",
-    "diagnosis_code",
-    "created_timestamp",
-    "policy_start_date",
-    "policy_end_date",
-    "sum_insured",
-    "policy_status",
-    "claim_within_policy",
-    "claim_to_sum_ratio",
-    "is_valid_claim",
-    "is_valid_policy",
-    "is_joined_successfully",
-    "claim_source_file",
-    "policy_source_file",
-    "ingestion_time",
-]
+ENRICHED_SCHEMA = T.StructType(
+    [
+        T.StructField("claim_id", T.StringType()),
+        T.StructField("policy_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("claim_amount", T.DoubleType()),
+        T.StructField("claim_date", T.DateType()),
+        T.StructField("claim_type", T.StringType()),
+        T.StructField("hospital_id", T.StringType()),
+        T.StructField("diagnosis_code", T.StringType()),
+        T.StructField("created_timestamp", T.TimestampType()),
+        T.StructField("policy_start_date", T.DateType()),
+        T.StructField("policy_end_date", T.DateType()),
+        T.StructField("sum_insured", T.DoubleType()),
+        T.StructField("policy_status", T.StringType()),
+        T.StructField("claim_within_policy", T.StringType()),
+        T.StructField("claim_to_sum_ratio", T.DoubleType()),
+        T.StructField("is_valid_claim", T.BooleanType()),
+        T.StructField("is_valid_policy", T.BooleanType()),
+        T.StructField("is_joined_successfully", T.BooleanType()),
+        T.StructField("claim_source_file", T.StringType()),
+        T.StructField("policy_source_file", T.StringType()),
+        T.StructField("ingestion_time", T.TimestampType()),
+    ]
+)
+ENRICHED_COLUMNS = ENRICHED_SCHEMA.names
 
 GOLD_COLUMNS = [
     "claim_id",

@@ -17,7 +17,6 @@ streams that read it.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimforge.operators.landing import header_check, header_fits
-from claimforge.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_BRONZE_SCHEMA
+from claimforge.schemas import CLAIM_TEXT_COLUMNS
+from claimforge.sources.schemas import StoredSchema, infer_column_types, text_schema
 from claimforge.sources.tables import TableStore
 
 #: Age limit of file streams. Late copies keep old modification times, so none may be too old.
 ANY_AGE = "36500d"
 #: One field of a CSV line: quoted with doubled quotes inside, or plain.
-FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?:,|$)'
 
 
 class IngestionStopped(RuntimeError):
@@ -40,17 +40,10 @@ class IngestionStopped(RuntimeError):
 
 @dataclass
 class IngestReport:
-    stopped_at: str | None
-
+    """The file that stopped ingestion and the columns of it that the stored schema lacks; None and [] when nothing did."""
 
-def pinned_schema(store: TableStore, name: str, default: T.StructType = CLAIMS_BRONZE_SCHEMA) -> T.StructType:
-    """The bronze schema stored for this deployment, stored on first use."""
-    path = store.path(f"_schemas/{name}.json")
-    text = store.read_text(path)
-    if text is None:
-        store.write_text(path, default.json())
-        return default
-    return T.StructType.fromJson(json.loads(text))
+    stopped_at: str | None
+    unknown_columns: list[str]
 
 
 def relative_to(path: Column, root: str) -> Column:
@@ -85,7 +78,7 @@ def by_header(lines: DataFrame, columns: list[str] = CLAIM_TEXT_COLUMNS) -> Data
     """
     header = F.coalesce("header", F.lit(",".join(CLAIM_TEXT_COLUMNS)))
     values = F.regexp_extract_all("line", F.lit(FIELD), 1)
-    data = lines.filter((F.col("line") != header) & ~header_fits("line")).withColumn("__names", F.split(header, ",")).withColumn("__values", values)
+    data = lines.filter((F.col("line") != header) & ~header_fits("line", columns)).withColumn("__names", F.split(header, ",")).withColumn("__values", values)
     placed = []
     for c in columns:
         raw = F.get("__values", F.array_position("__names", c).cast("int") - 1)
@@ -115,13 +108,21 @@ def ingest_claims(
     header are appended; reaching a bad file raises ``IngestionStopped``
     after the good files of that micro-batch are written, so the checkpoint
     never moves past it and later runs stop at the same place.
+
+    The first run infers the schema from the files it takes and stores it;
+    later runs read it back.  Once ``StoredSchema.admit`` adds the column that
+    stopped a run, the next one replays that micro-batch and takes the files
+    that were held back; rows ingested before keep NULL in the new column.
     """
-    pinned = pinned_schema(store, bronze)
-    checked = header_check(listing.filter(F.col("feed") == "claims"))
+    stored = StoredSchema(store, bronze)
+    if not stored.version:
+        stored.add(inferred_schema(spark, landing_glob, landing_root, listing))
+    version, columns = stored.version, stored.read().names
+    checked = header_check(listing.filter(F.col("feed") == "claims"), columns)
     files = checked.select(F.col("file_path").alias("__file"), "header", "ingested")
     stream = landing_line_stream(spark, landing_glob, landing_root, max_files_per_trigger)
     target = store.path(bronze)
-    stop = {"file": None}
+    stop = {"file": None, "columns": []}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{target}/batch_id={batch_id}"
@@ -129,14 +130,20 @@ def ingest_claims(
         try:
             # A replayed batch whose folder already committed keeps its files: new
             # file names would look like new input to streams reading bronze.
-            good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))))
-            store.write_once(good.select(*[F.col(f.name).cast(f.dataType) for f in pinned.fields]), folder)
+            good = by_header(tagged.filter(F.coalesce(F.col("ingested"), F.lit(False))), columns).select(*columns, "source_file")
+            if not store.write_once(good, folder) and version > 1:
+                held_back = good
+                for earlier in [folder, *(f"{folder}.{v}" for v in range(2, version))]:
+                    if store.exists(earlier):
+                        held_back = held_back.join(spark.read.parquet(earlier).select("source_file").distinct(), "source_file", "left_anti")
+                store.write_once(held_back.select(*columns, "source_file"), f"{folder}.{version}")
             bad = tagged.filter(~F.coalesce(F.col("ingested"), F.lit(False))).select("source_file").limit(1).collect()
         finally:
             tagged.unpersist()
         if bad:
-            first = checked.filter("first_bad").select("file_path").first()
+            first = checked.filter("first_bad").select("file_path", "header").first()
             stop["file"] = first["file_path"] if first else bad[0]["source_file"]
+            stop["columns"] = [c for c in (first["header"] or "").split(",") if c and c not in columns] if first else []
             raise IngestionStopped(f"unknown column in header of {stop['file']}")
 
     query = (
@@ -150,15 +157,21 @@ def ingest_claims(
     except Exception:
         if stop["file"] is None:
             raise
-    return IngestReport(stopped_at=stop["file"])
+    return IngestReport(stop["file"], stop["columns"])
+
+
+def inferred_schema(spark: SparkSession, landing_glob: str, landing_root: str, listing: DataFrame) -> T.StructType:
+    """Types of the standard columns in the landed files up to the first unknown column."""
+    files = header_check(listing.filter(F.col("feed") == "claims")).filter("ingested").select(F.col("file_path").alias("source_file"), "header")
+    lines = spark.read.text(landing_glob).select(F.col("value").alias("line"), relative_to(F.col("_metadata.file_path"), landing_root).alias("source_file"))
+    return text_schema(infer_column_types(by_header(lines.join(files, "source_file")), CLAIM_TEXT_COLUMNS))
 
 
 def read_bronze(spark: SparkSession, store: TableStore, bronze: str = "claims_brnz_raw", with_batch: bool = False) -> DataFrame:
-    """All bronze rows written by ingestion (optionally with their ``batch_id``)."""
-    path = store.path(bronze)
+    """All bronze rows written by ingestion, with every column of the stored schema (and the text ``batch_id``, if asked for)."""
+    path, stored = store.path(bronze), StoredSchema(store, bronze)
+    names = [*(stored.read().names if stored.version else CLAIM_TEXT_COLUMNS), "source_file", *(["batch_id"] if with_batch else [])]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
     if not [c for c in store.children(path) if c.startswith("batch_id=")]:
-        schema = CLAIMS_BRONZE_SCHEMA if not with_batch else T.StructType(CLAIMS_BRONZE_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    cols = CLAIMS_BRONZE_SCHEMA.names + (["batch_id"] if with_batch else [])
-    return df.select(*cols)
+    return spark.read.schema(schema).parquet(path).select(*names)

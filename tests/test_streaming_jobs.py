@@ -10,9 +10,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from claimforge.plans import policy_job
+from claimforge.plans import policy_job, warehouse
 from claimforge.plans.claims_job import BRONZE, ClaimsRun
 from claimforge.session import run_folder
+from claimforge.sources.schemas import StoredSchema
 from claimforge.sources.tables import TableStore
 from claimforge.streaming import routing
 from claimforge.streaming.ingest import ingest_claims, read_bronze
@@ -75,12 +76,62 @@ def test_ingest_restart_drift_and_reordered_header(spark, area):
     _write(landing, f3[0], STD + ",submission_channel", [_row("K4", "2024-01-03") + ["web"]], 1_700_000_003)
     _write(landing, f4[0], STD, [_row("K5", "2024-01-04")], 1_700_000_004)
     assert ingest_claims(spark, store, glob, landing, listing).stopped_at == f3[0]
-    assert ingest_claims(spark, store, glob, landing, listing).stopped_at == f3[0]
+    report = ingest_claims(spark, store, glob, landing, listing)
+    assert (report.stopped_at, report.unknown_columns) == (f3[0], ["submission_channel"])
     ids = sorted(r.claim_id for r in read_bronze(spark, store).collect())
     assert ids == ["K1", "K2", "K3"]
     assert read_bronze(spark, store).filter(F.col("claim_id") == "K2").first().claim_amount == "1,234.50"
 
 
+def test_an_admitted_column_releases_held_back_files(spark, area):
+    root, landing = area
+    t0, wide = dt.datetime(2024, 1, 1), STD + ",submission_channel"
+    headers = [STD, wide, STD, "other," + STD, STD]
+    files = [(f"landing/claims/ingestion_2024010{i}/f.csv", t0 + dt.timedelta(days=i), h) for i, h in enumerate(headers, 1)]
+    for i, (path, _, header) in enumerate(files):
+        extra = ["web"] if header == wide else []
+        _write(landing, path, header, [(["?"] if header.startswith("other") else []) + _row(f"K{i}", "2024-01-01", "1.50") + extra] * 2, 1_700_000_000 + i)
+    store, glob = TableStore(spark, f"{root}/tables"), f"{landing}/landing/claims/*/*.csv"
+    stored = StoredSchema(store, BRONZE)
+    bronze = lambda: sorted((r.claim_id, r.asDict().get("submission_channel")) for r in read_bronze(spark, store).collect())
+    assert ingest_claims(spark, store, glob, landing, _listing(spark, files)).unknown_columns == ["submission_channel"]
+    assert bronze() == [("K0", None)] * 2
+    assert {f.name: f.metadata["inferred_type"] for f in stored.read()}["claim_amount"] == "double"
+
+    stored.admit("submission_channel")
+    for _ in range(2):  # the second run finds nothing new
+        assert ingest_claims(spark, store, glob, landing, _listing(spark, files)).unknown_columns == ["other"]
+        assert bronze() == [("K0", None)] * 2 + [("K1", "web")] * 2 + [("K2", None)] * 2
+    stored.admit("other")
+    assert ingest_claims(spark, store, glob, landing, _listing(spark, files)).stopped_at is None
+    assert [c for c, _ in bronze()] == [f"K{i}" for i in range(5) for _ in range(2)]
+
+
+def test_values_of_any_length_are_ingested(spark, area):
+    root, landing = area
+    path, long = "landing/claims/ingestion_20240101/a.csv", 'say "x", ' * 12_000
+    _write(landing, path, STD, [_row("K1", "2024-01-01", long), _row("K2", "2024-01-02")], 1_700_000_001)
+    store = TableStore(spark, f"{root}/tables")
+    ingest_claims(spark, store, f"{landing}/landing/claims/*/*.csv", landing, _listing(spark, [(path, dt.datetime(2024, 1, 1), STD)]))
+    assert {r.claim_id: r.claim_amount for r in read_bronze(spark, store).collect()} == {"K1": long, "K2": "10.00"}
+
+
+def test_setup_declares_tables_and_keeps_loaded_rows(spark):
+    made_up = [("P1", "C1", "2024-01-01", "2099-01-10", 100.0, "landing/policies/ingestion_20240101/p.json")] * 2
+    records = spark.createDataFrame(
+        made_up, "policy_id string, customer_id string, policy_start_date string, policy_end_date string, sum_insured double, source_file string"
+    )
+    store, name = TableStore(spark, run_folder(spark, "test-setup")), "claims_test_setup"
+    warehouse.set_up(store, name)
+    assert set(warehouse.table_rows(spark, name).values()) == {0}
+    policy_job.run_policy_day(store, records, dt.date(2024, 1, 2))
+    warehouse.publish(store, name)
+    assert spark.sql(f"SELECT policy_id, policy_status FROM {name}.policy_silver").collect() == [("P1", "active")]
+    warehouse.set_up(store, name)
+    assert warehouse.table_rows(spark, name) == {"policy_raw": 2, "policy_silver": 0, "policy_inactive": 0, "claims_policy_silver": 0}
+    assert spark.table(f"{name}.claims_policy_silver").dtypes[3:5] == [("claim_amount", "double"), ("claim_date", "date")]
+
+
 def test_routing_is_incremental(spark, area):
     root, _ = area
     run = ClaimsRun(TableStore(spark, f"{root}/claims"), TableStore(spark, f"{root}/policies"))
