@@ -148,7 +148,7 @@ def new_run(spark: SparkSession, name: str, run_ts: dt.datetime = pl.DEFAULT_RUN
     return ClaimsRun(TableStore(spark, f"{root}/claims"), TableStore(spark, f"{root}/policies"), run_ts, **kw)
 
 
-def _prepared_run(spark: SparkSession, data_dir: str, name: str, **kw) -> ClaimsRun:
+def prepared_run(spark: SparkSession, data_dir: str, name: str, **kw) -> ClaimsRun:
     """A run over fresh tables with the whole claim feed in bronze and policies loaded."""
     run = new_run(spark, name, **kw)
     run_policy_day(run.policy_store, feeds.policy_feed(spark, data_dir), pl.DEFAULT_AS_OF)
@@ -169,14 +169,14 @@ def claims_silver_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_policy_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table after one enrichment run into an empty table."""
-    run = _prepared_run(spark, data_dir, "claims-enrichment")
+    run = prepared_run(spark, data_dir, "claims-enrichment")
     run.enrich()
     return run.store.read(ENRICHED).select(*ENRICHED_COLUMNS)
 
 
 def claims_gold_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after one scoring run (30-day frame) into empty tables."""
-    run = _prepared_run(spark, data_dir, "claims-gold")
+    run = prepared_run(spark, data_dir, "claims-gold")
     run.enrich()
     run.score()
     return run.store.read(GOLD).select(*GOLD_COLUMNS)
@@ -184,7 +184,7 @@ def claims_gold_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_kpi_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table after a run; the KPI export folder is replaced alongside it."""
-    run = _prepared_run(spark, data_dir, "claims-kpi")
+    run = prepared_run(spark, data_dir, "claims-kpi")
     run.enrich()
     run.score()
     run.publish_kpis(run.path("_exports/claims_KPI_gold"))
@@ -193,7 +193,7 @@ def claims_kpi_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold export folder after one run; exports replace the folder each run."""
-    run = _prepared_run(spark, data_dir, "claims-export")
+    run = prepared_run(spark, data_dir, "claims-export")
     run.after_refinement(run.path("_exports/claims_gold"), run.path("_exports/claims_KPI_gold"))
     return spark.read.parquet(run.path("_exports/claims_gold")).select(*GOLD_COLUMNS)
 

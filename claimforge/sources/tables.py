@@ -155,9 +155,11 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> str:
     return target
 
 
-def swap_in(spark: SparkSession, df: DataFrame, folder: str) -> None:
+def swap_in(spark: SparkSession, df: DataFrame, folder: str, part: str = "") -> None:
     """Write ``df`` beside ``folder`` and give it that name, setting aside what had it before.
 
+    With ``part`` the rows go to that folder within the new one.
+
     Folders that begin with an underscore are invisible to Spark's readers.
     What was set aside keeps the name ``_replaced-...`` until its owner
     deletes it.
@@ -165,7 +167,7 @@ def swap_in(spark: SparkSession, df: DataFrame, folder: str) -> None:
     parent, name = folder.rstrip("/").rsplit("/", 1)
     mark = f"{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"  # a name with "=" would stay visible
     store = TableStore(spark, parent)
-    df.write.parquet(store.path(f"_new-{mark}"))
+    df.write.parquet(store.path(f"_new-{mark}/{part}".rstrip("/")))
     fs, target = store._fs_path(folder)
     if fs.exists(target) and not fs.rename(target, store._fs_path(store.path(f"_replaced-{mark}"))[1]):
         raise OSError(f"could not set aside {folder}")
