@@ -65,9 +65,10 @@ def mixed_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
-    taken = mixed_copies(docs, seed).filter("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mixed corpus: each document as often as the mix takes it, with the columns and values of ``docs``."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    taken = mixed_copies(docs.select("doc_id", "text", "source", whole), seed).filter("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
