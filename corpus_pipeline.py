@@ -19,7 +19,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that the quality classifier, trained on the labels table, finds likelier bad than good."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     rules = quality.train(docs, labels)
-    return quality.score_documents(docs, rules).filter("score >= 0.5").select(*docs.columns)
+    return docs.filter(rules.score(F.col("text")) >= 0.5)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
