@@ -169,7 +169,8 @@ def test_main_text_of_pages(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
     texts = {r.page_id: r.text for r in main_text.extract_main_text(table).collect()}
     assert texts[1] == "One & two\n\nThree four\n\nFive" and texts[4] == texts[5] == ""
-    assert main_text.main_text(main_text.visible_lines(pages[1][2]), main_text.visible_lines(pages[2][2])) == "Own words"
+    second, third = (main_text.visible_lines(html) for _, _, html in pages[1:3])
+    assert main_text.main_text(second, main_text.shared_lines(main_text.outside_lines(second), main_text.outside_lines(third))) == "Own words"
 
 
 @pytest.mark.parametrize(
@@ -181,12 +182,25 @@ def test_main_text_of_pages(spark):
         "<div class='content sidebar-right'><main>%s<p>Two</main><div class='ad'>Buy</div></div>",
         "<html><head><title>t</title><meta charset='utf-8'><body>%s<p>Two</body>",
         "<div>%s</div><div>Two</div><section id='comments'><article>A comment longer than the page</article></section>",
+        "<article><section id='social-history'>%s</section><section class='notice-period'>Two</section></article>",
+        "<p class='share-price'>%s</p><div class='related-work'>Two</div><div class='site-footer'>(c)</div><ul class='share-buttons'><li>Post</ul>",
     ],
 )
 def test_articles_in_ordinary_markup_stay(page):
     assert main_text.main_text(main_text.visible_lines(page % "One"), []) == "One\n\nTwo"
 
 
+def test_shared_lines_are_a_longest_common_subsequence():
+    pick = random.Random(6)
+    for _ in range(300):
+        a, b = ([pick.randint(0, 4) for _ in range(pick.randint(0, 9))] for _ in range(2))
+        found = [a[i] for i in sorted(main_text.shared_lines(a, b))]
+        in_b = iter(b)
+        assert all(line in in_b for line in found)
+        assert len(found) == max(n for n in range(len(a) + 1) for c in combinations(a, n) if (rest := iter(b)) and all(x in rest for x in c))
+    assert len(main_text.shared_lines([0, 1] * 4000, [1, 0, 0] * 4000)) > 4000
+
+
 def test_main_text_does_not_depend_on_partitions(spark):
     rows = [(i, f"http://{'abc'[i // 9]}.example/{i:02}", f"<div>Menu</div><div>Own {i}</div><div>Notice</div>") for i in range(20)] + [(20, "http://d.example/", "<div>Menu</div>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
