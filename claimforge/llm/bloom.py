@@ -49,5 +49,6 @@ def without_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> Data
     """``rows`` whose id is not in the only column of ``ids``; just those that may be in it are shuffled."""
     gone = ids.toDF("_gone").distinct()
     bloom = filter_of_cells(gone.select(cell("_gone").alias("cell")))
-    doubtful = keep_possible(rows, bloom, column).join(gone, F.col(column) == F.col("_gone"), "left_anti")
+    # An anti join would be moved ahead of the filter, and shuffle all rows.
+    doubtful = keep_possible(rows, bloom, column).join(gone, F.col(column) == F.col("_gone"), "left").filter("_gone IS NULL").drop("_gone")
     return keep_possible(rows, bloom, column, absent=True).unionByName(doubtful)

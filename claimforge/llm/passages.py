@@ -1,13 +1,12 @@
 """Passages that repeat across documents, marked byte by byte with a run-length index.
 
-Every string of 50 bytes contains an anchor, its 20-byte part with the least
+Every string of 50 bytes contains an anchor, its 28-byte part with the least
 hash, so equal strings have equal anchors.  Anchors that occur in one document
 only, most of them, settle their strings at once.  The short stretches of text
-around the others are brought together by anchor, equal ones as one.  There
-a run-compressed Burrows-Wheeler transform of the stretches is built, with the
-smallest document sampled for each run of rows that begin alike; reading the
-stretches backwards through it gives, for every string of 50 bytes, the first
-document that has it.
+around the others are brought together by anchor.  There a run-compressed
+Burrows-Wheeler transform of the stretches is built, with the smallest document
+sampled for each run of rows that begin alike; reading the stretches backwards
+through it gives, for every string of 50 bytes, the first document that has it.
 """
 
 from __future__ import annotations
@@ -24,13 +23,13 @@ from claimforge.llm.code_filter import CodeFilter
 from claimforge.session import checkpoint_root
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 28
 #: Strings of 50 bytes in one stretch, at most.
 STRETCH = LENGTH - ANCHOR + 1
 #: Bytes of text that a task looks at, and that one index holds, at a time.
-BLOCK_BYTES = 2_000_000
-#: Different stretches around one anchor that are indexed together; strings of others are grouped one by one.
-CROWD = 20_000
+BLOCK_BYTES = 1_000_000
+#: Documents of one anchor whose stretches are indexed together; strings of others are grouped one by one.
+CROWD = 10_000
 
 _RANDOM = np.random.default_rng(50)
 _BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
@@ -90,6 +89,7 @@ def _count_anchors(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterato
     for ids, _, parts in _parts(batches, block_bytes):
         begin, _, anchor = stretches(parts)
         owner = np.searchsorted(np.cumsum([len(p) for p in parts]), begin, side="right")
+        anchor = (anchor >> np.uint64(24)) << np.uint64(24)  # 40 bits tell anchors apart well enough to count them
         rows = pd.DataFrame({"code": anchor.view(np.int64), "doc": np.asarray(ids)[owner] if len(ids) else owner}).drop_duplicates()
         yield rows.groupby("code", sort=False).size().rename("n").reset_index()
 
@@ -97,8 +97,14 @@ def _count_anchors(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterato
 def _row_order(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions sorted by the text from there to its terminator, ``left`` bytes on, and which rows begin with the same 50 bytes as the one before."""
 
+    place = np.arange(len(text))
+    bits = len(text).bit_length()
+
     def ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(key, kind="stable")
+        if int(key.max()) >> (63 - bits):
+            order = np.argsort(key, kind="stable")
+        else:  # sorting numbers that end with their place is several times as fast
+            order = np.sort((key << bits) | place) & ((1 << bits) - 1)
         rank = np.empty(len(key), dtype=np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], key[order][1:] != key[order][:-1]]))
         return order, rank
@@ -108,10 +114,10 @@ def _row_order(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarr
         moved[:-step] = values[step:]
         return np.where(left >= step, moved, 0)
 
-    known = 7  # bytes, and terminators, of 9 bits each
-    key = np.zeros(len(text), dtype=np.int64)
-    for step in range(known):
-        key = (key << 9) | (ahead(text, step) if step else text)
+    known = 4  # bytes, and terminators, of 9 bits each
+    key = text
+    for step in range(1, known):
+        key = (key << 9) | ahead(text, step)
     order, rank = ranked(key)
     while known < LENGTH + STRETCH:
         order, longer = ranked(rank * (len(text) + 1) + ahead(rank, known))
@@ -155,15 +161,22 @@ class RunIndex:
 
 
 def _search(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterator[pd.DataFrame]:
-    """The first document of every string in stretches sorted by anchor; anchors are never split between indexes."""
+    """A bit for each string of a stretch that an earlier document has, from rows sorted by anchor; anchors are never split between indexes."""
 
     def searched(rows: pd.DataFrame) -> pd.DataFrame:
-        first = RunIndex(list(rows["stretch"]), rows["first_id"].to_numpy()).first_labels()
+        owners = rows.groupby("code")["doc_id"]
+        rows = rows[owners.transform("min") < owners.transform("max")]
+        if rows.empty:
+            return rows.assign(repeats=0)[["doc_id", "at", "repeats"]]
+        text, texts = pd.factorize(rows["stretch"])
+        doc_id = rows["doc_id"].to_numpy()
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, text, doc_id)
+        first = RunIndex(list(texts), least).first_labels()[text]
         strings = rows["stretch"].map(len).to_numpy() - LENGTH + 1
-        used = np.arange(STRETCH) < strings[:, None]
-        repeats = (used & (first < rows["last_id"].to_numpy()[:, None])).any(axis=1)
-        lists = [first[i, : strings[i]] for i in np.flatnonzero(repeats)]
-        return pd.DataFrame({"code": rows["code"][repeats], "digest": rows["digest"][repeats], "first_ids": lists})
+        place = np.arange(STRETCH)
+        repeats = (((place < strings[:, None]) & (first < doc_id[:, None])) << place).sum(axis=1)
+        return pd.DataFrame({"doc_id": doc_id, "at": rows["at"].to_numpy(), "repeats": repeats})[repeats != 0]
 
     held = None
     for batch in batches:
@@ -171,28 +184,22 @@ def _search(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterator[pd.Da
         if len(held) * (LENGTH + STRETCH) >= block_bytes:
             last = held["code"] == held["code"].iloc[-1]
             if not last.all():
-                yield searched(held[~last].reset_index(drop=True))
+                yield searched(held[~last])
                 held = held[last].reset_index(drop=True)
     if held is not None and len(held):
         yield searched(held)
 
 
-def first_documents(found: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(code, digest, first_ids): for stretches that repeat anything, the smallest doc_id holding each of their strings."""
-    same = found.groupBy("code", "stretch").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    same = same.withColumn("digest", F.xxhash64("stretch")).checkpoint()
-    crowded = same.groupBy("code").count().filter(F.col("count") > crowd).select("code").checkpoint()
-    indexed = same.join(crowded, "code", "left_anti").repartition("code").sortWithinPartitions("code")
-    searched = indexed.select("code", "digest", "stretch", "first_id", "last_id").mapInPandas(
-        lambda batches: _search(batches, block_bytes), "code long, digest long, first_ids array<long>"
-    )
-
-    strings = same.join(crowded, "code").select(
-        "code", "digest", "first_id", F.explode(F.expr(f"sequence(0, length(stretch) - {LENGTH})")).alias("place"), "stretch"
-    ).withColumn("string", F.expr(f"substring(stretch, place + 1, {LENGTH})"))
+def _one_by_one(found: DataFrame) -> DataFrame:
+    """The same for anchors of very many documents, whose stretches do not fit one index: every string is a group."""
+    places = found.select("doc_id", "at", F.col("code"), F.xxhash64("stretch").alias("digest"))
+    same = found.groupBy("code", "stretch").agg(F.min("doc_id").alias("first_id"))
+    strings = same.select("code", F.xxhash64("stretch").alias("digest"), "first_id", "stretch", F.explode(F.expr(f"sequence(0, length(stretch) - {LENGTH})")).alias("place"))
+    strings = strings.withColumn("string", F.expr(f"substring(stretch, place + 1, {LENGTH})")).drop("stretch")
     least = strings.groupBy("string").agg(F.min("first_id").alias("least_id"))
-    one_by_one = strings.join(least, "string").groupBy("code", "digest").agg(F.sort_array(F.collect_list(F.struct("place", "least_id"))).alias("all"))
-    return searched.unionByName(one_by_one.select("code", "digest", F.col("all.least_id").alias("first_ids")))
+    firsts = strings.join(least, "string").groupBy("code", "digest").agg(F.sort_array(F.collect_list(F.struct("place", "least_id"))).alias("firsts"))
+    earlier = F.expr("aggregate(firsts, 0L, (bits, f) -> bits | if(f.least_id < doc_id, shiftleft(1L, f.place), 0L))")
+    return places.join(firsts, ["code", "digest"]).select("doc_id", "at", earlier.alias("repeats")).filter("repeats != 0")
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,7 +209,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text = text.encode()
             change = np.zeros(len(text) + 1, dtype=np.int64)
             for hit in hits if hits is not None else ():
-                begin = hit["at"] + np.flatnonzero(hit["repeats"])
+                begin = hit["at"] + np.flatnonzero(hit["repeats"] >> np.arange(STRETCH) & 1)
                 np.add.at(change, begin, 1)
                 np.add.at(change, begin + LENGTH, -1)
             gone = np.cumsum(change[:-1]) > 0
@@ -212,6 +219,21 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["text"].map(lambda t: len(t.encode())), "removed": spans, "kept": kept})
 
 
+def without_later_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(most, once, copies): the rows of ``texts`` whose whole text no smaller doc_id has, and the doc_id of all others.
+
+    ``once`` holds just those rows; ``most`` may hold some copies too and costs
+    less.  A copy is no string's first document, so it makes no difference to
+    others, and nothing of 50 bytes or more stays of it.
+    """
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest")).checkpoint()
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).checkpoint()
+    copies = digests.join(first.filter("first_id < last_id"), "digest").filter("doc_id > first_id").select("doc_id").distinct().checkpoint()
+    firsts = bloom.filter_of_cells(first.select(bloom.cell("first_id").alias("cell"))).checkpoint()
+    most = bloom.keep_possible(texts, firsts, "doc_id")
+    return most, bloom.without_ids(most, copies), copies
+
+
 def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Remove from every text the bytes of passages that a document with a smaller ``doc_id`` has, too.
 
@@ -222,18 +244,22 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
     character.
 
     A NULL text is empty.  Rows without ``doc_id`` stay whole and take nothing
-    from others.  Repeated rows leave each other alone.
+    from others.  Repeated rows leave each other alone; a ``doc_id`` names one text.
     """
     checkpoint_root(docs.sparkSession)
     given = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = given.filter("doc_id IS NOT NULL")
-    anchors = texts.mapInPandas(lambda batches: _count_anchors(batches, block_bytes), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    shared = texts.sparkSession.sparkContext.broadcast(CodeFilter(anchors.filter("n > 1").select("code").checkpoint()))
+    most, once, copies = without_later_copies(texts)
+    anchors = most.mapInPandas(lambda batches: _count_anchors(batches, block_bytes), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    several = anchors.filter("n > 1").checkpoint()
+    many = several.filter(F.col("n") > crowd).select("code")
+    filters = texts.sparkSession.sparkContext.broadcast((CodeFilter(several.select("code")), CodeFilter(many)))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame], of_many: bool = False) -> Iterator[pd.DataFrame]:
         for ids, offsets, parts in _parts(batches, block_bytes):
             begin, strings, anchor = stretches(parts)
-            wanted = shared.value.holds(anchor)
+            shared, crowded = filters.value
+            wanted = shared.holds(anchor) & (crowded.holds(anchor) == of_many)
             begin, strings, anchor = begin[wanted], strings[wanted], anchor[wanted]
             stops = np.cumsum([len(p) for p in parts])
             owner = np.searchsorted(stops, begin, side="right")
@@ -248,20 +274,30 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
                 }
             )
 
-    found = texts.mapInPandas(find, "code long, doc_id long, at long, stretch binary")
-    places = found.select("code", "doc_id", "at", F.xxhash64("stretch").alias("digest"))
-    repeats = places.join(first_documents(found, crowd, block_bytes), ["code", "digest"]).select(
-        "doc_id", F.struct("at", F.transform("first_ids", lambda first: first < F.col("doc_id")).alias("repeats")).alias("hit")
-    )
-    hits = repeats.filter(F.exists("hit.repeats", lambda r: r)).groupBy("doc_id").agg(F.collect_list("hit").alias("hits")).checkpoint()
+    columns = "code long, doc_id long, at long, stretch binary"
+    sorted_stretches = most.mapInPandas(find, columns).repartition("code").sortWithinPartitions("code")
+    repeats = sorted_stretches.mapInPandas(lambda batches: _search(batches, block_bytes), "doc_id long, at long, repeats long")
+    if not many.isEmpty():
+        repeats = repeats.unionByName(_one_by_one(most.mapInPandas(lambda batches: find(batches, True), columns)))
+    hits = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "repeats")).alias("hits")).checkpoint()
 
     touched = bloom.filter_of_cells(hits.select(bloom.cell("doc_id").alias("cell")))
-    changed = bloom.keep_possible(given, touched, "doc_id").join(hits, "doc_id", "left")
-    whole = bloom.keep_possible(given, touched, "doc_id", absent=True)
     gap = "array<struct<start: long, length: long>>"
-    return changed.mapInPandas(_remove, f"doc_id long, n_bytes long, removed {gap}, kept binary").unionByName(
-        whole.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.expr(f"CAST(array() AS {gap})").alias("removed"), F.encode("text", "UTF-8").alias("kept"))
-    )
+    changed = bloom.keep_possible(once, touched, "doc_id").join(hits, "doc_id", "left")
+    changed = changed.select("doc_id", "text", "hits").mapInPandas(_remove, f"doc_id long, n_bytes long, removed {gap}, kept binary")
+
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    whole = bloom.keep_possible(once, touched, "doc_id", absent=True).unionByName(given.filter("doc_id IS NULL"))
+    whole = whole.select("doc_id", n_bytes, F.expr(f"CAST(array() AS {gap})").alias("removed"), F.encode("text", "UTF-8").alias("kept"))
+
+    short = F.octet_length("text") < LENGTH
+    copied = bloom.keep_possible(
+        texts.select("doc_id", n_bytes, F.when(short, F.encode("text", "UTF-8")).otherwise(F.lit(b"")).alias("kept")),
+        bloom.filter_of_cells(copies.select(bloom.cell("doc_id").alias("cell"))),
+        "doc_id",
+    ).join(copies, "doc_id")
+    everything = F.expr(f"CAST(if(n_bytes < {LENGTH}, array(), array(struct(0L AS start, n_bytes AS length))) AS {gap})")
+    return changed.unionByName(whole).unionByName(copied.select("doc_id", "n_bytes", everything.alias("removed"), "kept"))
 
 
 def removal_report(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
