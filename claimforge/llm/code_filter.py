@@ -17,9 +17,9 @@ class CodeFilter:
         self.shift = 64 - min(MAX_BITS, max(10, (codes.count() * CODE_BITS).bit_length()))
         cell = codes.select(F.shiftrightunsigned("code", self.shift).alias("cell"))
         taken = cell.groupBy(F.shiftright("cell", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(cell & 63))")).alias("bits"))
-        words = taken.toPandas()
+        words = taken.toArrow()  # columns; two million row objects would take half a gigabyte
         self.bits = np.zeros(1 << (58 - self.shift), dtype=np.uint64)
-        self.bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 
     def holds(self, codes: np.ndarray) -> np.ndarray:
         cell = codes >> np.uint64(self.shift)

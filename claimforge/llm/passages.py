@@ -2,8 +2,10 @@
 
 Every string of 50 bytes contains an anchor, its 28-byte part with the least
 hash, so equal strings have equal anchors.  Anchors that occur in one document
-only, most of them, settle their strings at once.  The short stretches of text
-around the others are brought together by anchor.  There a run-compressed
+only, most of them, settle their strings at once.  Around the others lie short
+stretches of text.  Digests tell which of them are equal: all but the first
+document's are repeats as a whole.  Only first stretches whose anchor has other
+text around it elsewhere are brought together by anchor.  There a run-compressed
 Burrows-Wheeler transform of the stretches is built, with the smallest document
 sampled for each run of rows that begin alike; reading the stretches backwards
 through it gives, for every string of 50 bytes, the first document that has it.
@@ -15,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.llm import bloom
@@ -30,6 +33,8 @@ STRETCH = LENGTH - ANCHOR + 1
 BLOCK_BYTES = 1_000_000
 #: Documents of one anchor whose stretches are indexed together; strings of others are grouped one by one.
 CROWD = 10_000
+#: Where a document's id enters the code by which its stretches are asked for.
+DOC_SHIFT = 40
 
 _RANDOM = np.random.default_rng(50)
 _BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
@@ -65,6 +70,13 @@ def stretches(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin, stop[np.searchsorted(stop, begin, side="right")] - begin, least[begin]
 
 
+def stretch_digests(text: np.ndarray, begin: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch, from its first and last string, which cover it, and their number."""
+    strings_at = window_hashes(text, LENGTH)
+    mixed = (strings_at[begin] ^ strings.astype(np.uint64)) * np.uint64(_BASE) + strings_at[begin + strings - 1]
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def _parts(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
     """Ids, offsets and bytes of texts in blocks of bounded size; parts of a long text overlap by 49 bytes."""
     ids, offsets, parts, size = [], [], [], 0
@@ -255,28 +267,53 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
     many = several.filter(F.col("n") > crowd).select("code")
     filters = texts.sparkSession.sparkContext.broadcast((CodeFilter(several.select("code")), CodeFilter(many)))
 
-    def find(batches: Iterator[pd.DataFrame], of_many: bool = False) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame], of_many: bool = False, chosen: Broadcast | None = None) -> Iterator[pd.DataFrame]:
+        """Stretches around shared anchors: with their text, or without ``chosen`` and ``of_many`` with its digest only."""
         for ids, offsets, parts in _parts(batches, block_bytes):
             begin, strings, anchor = stretches(parts)
             shared, crowded = filters.value
             wanted = shared.holds(anchor) & (crowded.holds(anchor) == of_many)
             begin, strings, anchor = begin[wanted], strings[wanted], anchor[wanted]
+            if not len(begin):
+                continue
             stops = np.cumsum([len(p) for p in parts])
             owner = np.searchsorted(stops, begin, side="right")
-            starts = np.concatenate([[0], stops])[owner]
             text = b"".join(parts)
-            yield pd.DataFrame(
+            found = pd.DataFrame(
                 {
                     "code": anchor.view(np.int64),
                     "doc_id": np.asarray(ids, dtype=np.int64)[owner],
-                    "at": begin - starts + np.asarray(offsets, dtype=np.int64)[owner],
-                    "stretch": [text[b : b + n + LENGTH - 1] for b, n in zip(begin.tolist(), strings.tolist())],
+                    "at": begin - np.concatenate([[0], stops])[owner] + np.asarray(offsets, dtype=np.int64)[owner],
                 }
             )
+            if not of_many:
+                digest = stretch_digests(np.frombuffer(text, dtype=np.uint8), begin, strings)
+                if chosen is None:
+                    found["digest"], found["strings"] = digest.view(np.int64), strings
+                else:
+                    asked = chosen.value.holds(digest ^ (found["doc_id"].to_numpy().view(np.uint64) << np.uint64(DOC_SHIFT)))
+                    found, begin, strings = found[asked], begin[asked], strings[asked]
+            if of_many or chosen is not None:
+                found["stretch"] = [text[b : b + n + LENGTH - 1] for b, n in zip(begin.tolist(), strings.tolist())]
+            yield found
+
+    by_anchor = Window.partitionBy("code")
+    placed = most.mapInPandas(find, "code long, doc_id long, at long, digest long, strings int")
+    placed = placed.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("code", "digest")))
+    differ = F.min("digest").over(by_anchor) != F.max("digest").over(by_anchor)
+    repeated = F.col("doc_id") > F.col("first_id")
+    settled = placed.withColumn("differ", differ).filter(repeated | F.col("differ")).select(
+        "doc_id",
+        "at",
+        F.when(repeated, F.expr("shiftleft(1L, strings) - 1")).alias("repeats"),
+        F.when(~repeated, F.col("digest").bitwiseXOR(F.shiftleft("doc_id", DOC_SHIFT))).alias("asks"),
+    ).checkpoint()
+    asked = texts.sparkSession.sparkContext.broadcast(CodeFilter(settled.filter("asks IS NOT NULL").select(F.col("asks").alias("code"))))
 
     columns = "code long, doc_id long, at long, stretch binary"
-    sorted_stretches = most.mapInPandas(find, columns).repartition("code").sortWithinPartitions("code")
-    repeats = sorted_stretches.mapInPandas(lambda batches: _search(batches, block_bytes), "doc_id long, at long, repeats long")
+    sorted_stretches = most.mapInPandas(lambda batches: find(batches, chosen=asked), columns).repartition("code").sortWithinPartitions("code")
+    searched = sorted_stretches.mapInPandas(lambda batches: _search(batches, block_bytes), "doc_id long, at long, repeats long")
+    repeats = settled.filter("repeats IS NOT NULL").drop("asks").unionByName(searched)
     if not many.isEmpty():
         repeats = repeats.unionByName(_one_by_one(most.mapInPandas(lambda batches: find(batches, True), columns)))
     hits = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "repeats")).alias("hits")).checkpoint()
