@@ -31,8 +31,10 @@ ANCHOR = 28
 STRETCH = LENGTH - ANCHOR + 1
 #: Bytes of text that a task looks at, and that one index holds, at a time.
 BLOCK_BYTES = 1_000_000
-#: Documents of one anchor whose stretches are indexed together; strings of others are grouped one by one.
+#: Different stretches of one anchor that are indexed together; strings of others are grouped one by one.
 CROWD = 10_000
+#: Documents of one anchor whose digests one task compares; those of others are aggregated, then joined.
+HOT = 1_000_000
 #: Where a document's id enters the code by which its stretches are asked for.
 DOC_SHIFT = 40
 
@@ -203,7 +205,7 @@ def _search(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterator[pd.Da
 
 
 def _one_by_one(found: DataFrame) -> DataFrame:
-    """The same for anchors of very many documents, whose stretches do not fit one index: every string is a group."""
+    """The same for anchors with so many different stretches that they do not fit one index: every string is a group."""
     places = found.select("doc_id", "at", F.col("code"), F.xxhash64("stretch").alias("digest"))
     same = found.groupBy("code", "stretch").agg(F.min("doc_id").alias("first_id"))
     strings = same.select("code", F.xxhash64("stretch").alias("digest"), "first_id", "stretch", F.explode(F.expr(f"sequence(0, length(stretch) - {LENGTH})")).alias("place"))
@@ -214,6 +216,20 @@ def _one_by_one(found: DataFrame) -> DataFrame:
     return places.join(firsts, ["code", "digest"]).select("doc_id", "at", earlier.alias("repeats")).filter("repeats != 0")
 
 
+def _first_ids(placed: DataFrame) -> DataFrame:
+    """Adds the first document with an equal stretch, and whether the anchor has different ones."""
+    by_anchor, by_text = Window.partitionBy("code"), Window.partitionBy("code", "digest")
+    differ = F.min("digest").over(by_anchor) != F.max("digest").over(by_anchor)
+    return placed.withColumn("first_id", F.min("doc_id").over(by_text)).withColumn("differ", differ)
+
+
+def _first_ids_of_hot(placed: DataFrame) -> DataFrame:
+    """The same for anchors of more documents than one task should take: groups shrink before they are shuffled."""
+    firsts = placed.groupBy("code", "digest").agg(F.min("doc_id").alias("first_id"))
+    anchors = firsts.groupBy("code").agg((F.min("digest") != F.max("digest")).alias("differ"))
+    return placed.join(firsts.join(anchors, "code"), ["code", "digest"])
+
+
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         spans, kept = [], []
@@ -246,7 +262,7 @@ def without_later_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     return most, bloom.without_ids(most, copies), copies
 
 
-def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES, hot: int = HOT) -> DataFrame:
     """Remove from every text the bytes of passages that a document with a smaller ``doc_id`` has, too.
 
     A byte goes when it lies in a string of 50 bytes that also starts in such a
@@ -264,15 +280,15 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
     most, once, copies = without_later_copies(texts)
     anchors = most.mapInPandas(lambda batches: _count_anchors(batches, block_bytes), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     several = anchors.filter("n > 1").checkpoint()
-    many = several.filter(F.col("n") > crowd).select("code")
-    filters = texts.sparkSession.sparkContext.broadcast((CodeFilter(several.select("code")), CodeFilter(many)))
+    hottest = several.filter(F.col("n") > hot).select("code")
+    context = docs.sparkSession.sparkContext
+    shared, split = context.broadcast(CodeFilter(several.select("code"))), context.broadcast(CodeFilter(hottest))
 
-    def find(batches: Iterator[pd.DataFrame], of_many: bool = False, chosen: Broadcast | None = None) -> Iterator[pd.DataFrame]:
-        """Stretches around shared anchors: with their text, or without ``chosen`` and ``of_many`` with its digest only."""
+    def find(batches: Iterator[pd.DataFrame], split: Broadcast, in_split: bool, chosen: Broadcast | None = None) -> Iterator[pd.DataFrame]:
+        """Stretches whose anchor is shared, and in ``split`` or not: all with their digest, or the chosen ones with their text."""
         for ids, offsets, parts in _parts(batches, block_bytes):
             begin, strings, anchor = stretches(parts)
-            shared, crowded = filters.value
-            wanted = shared.holds(anchor) & (crowded.holds(anchor) == of_many)
+            wanted = shared.value.holds(anchor) & (split.value.holds(anchor) == in_split)
             begin, strings, anchor = begin[wanted], strings[wanted], anchor[wanted]
             if not len(begin):
                 continue
@@ -286,36 +302,41 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
                     "at": begin - np.concatenate([[0], stops])[owner] + np.asarray(offsets, dtype=np.int64)[owner],
                 }
             )
-            if not of_many:
-                digest = stretch_digests(np.frombuffer(text, dtype=np.uint8), begin, strings)
-                if chosen is None:
-                    found["digest"], found["strings"] = digest.view(np.int64), strings
-                else:
-                    asked = chosen.value.holds(digest ^ (found["doc_id"].to_numpy().view(np.uint64) << np.uint64(DOC_SHIFT)))
-                    found, begin, strings = found[asked], begin[asked], strings[asked]
-            if of_many or chosen is not None:
-                found["stretch"] = [text[b : b + n + LENGTH - 1] for b, n in zip(begin.tolist(), strings.tolist())]
-            yield found
-
-    by_anchor = Window.partitionBy("code")
-    placed = most.mapInPandas(find, "code long, doc_id long, at long, digest long, strings int")
-    placed = placed.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("code", "digest")))
-    differ = F.min("digest").over(by_anchor) != F.max("digest").over(by_anchor)
+            digest = stretch_digests(np.frombuffer(text, dtype=np.uint8), begin, strings)
+            if chosen is None:
+                yield found.assign(digest=digest.view(np.int64), strings=strings)
+            else:
+                asked = chosen.value.holds(digest ^ (found["doc_id"].to_numpy().view(np.uint64) << np.uint64(DOC_SHIFT)))
+                spans = zip(begin[asked].tolist(), strings[asked].tolist())
+                yield found[asked].assign(stretch=[text[b : b + n + LENGTH - 1] for b, n in spans])
+
+    def digests(in_split: bool) -> DataFrame:
+        return most.mapInPandas(lambda batches: find(batches, split, in_split), "code long, doc_id long, at long, digest long, strings int")
+
+    placed = _first_ids(digests(False))
+    if not hottest.isEmpty():
+        placed = placed.unionByName(_first_ids_of_hot(digests(True)))
     repeated = F.col("doc_id") > F.col("first_id")
-    settled = placed.withColumn("differ", differ).filter(repeated | F.col("differ")).select(
+    settled = placed.filter(repeated | F.col("differ")).select(
         "doc_id",
         "at",
         F.when(repeated, F.expr("shiftleft(1L, strings) - 1")).alias("repeats"),
+        F.when(~repeated, F.col("code")).alias("code"),
         F.when(~repeated, F.col("digest").bitwiseXOR(F.shiftleft("doc_id", DOC_SHIFT))).alias("asks"),
     ).checkpoint()
-    asked = texts.sparkSession.sparkContext.broadcast(CodeFilter(settled.filter("asks IS NOT NULL").select(F.col("asks").alias("code"))))
+    open_ones = settled.filter("asks IS NOT NULL")
+    chosen = context.broadcast(CodeFilter(open_ones.select(F.col("asks").alias("code"))))
+    many = open_ones.groupBy("code").count().filter(F.col("count") > crowd).select("code").checkpoint()
+    crowded = context.broadcast(CodeFilter(many))
+
+    def with_text(in_crowd: bool) -> DataFrame:
+        return most.mapInPandas(lambda batches: find(batches, crowded, in_crowd, chosen), "code long, doc_id long, at long, stretch binary")
 
-    columns = "code long, doc_id long, at long, stretch binary"
-    sorted_stretches = most.mapInPandas(lambda batches: find(batches, chosen=asked), columns).repartition("code").sortWithinPartitions("code")
-    searched = sorted_stretches.mapInPandas(lambda batches: _search(batches, block_bytes), "doc_id long, at long, repeats long")
-    repeats = settled.filter("repeats IS NOT NULL").drop("asks").unionByName(searched)
+    by_anchor = with_text(False).repartition("code").sortWithinPartitions("code")
+    searched = by_anchor.mapInPandas(lambda batches: _search(batches, block_bytes), "doc_id long, at long, repeats long")
+    repeats = settled.filter("repeats IS NOT NULL").select("doc_id", "at", "repeats").unionByName(searched)
     if not many.isEmpty():
-        repeats = repeats.unionByName(_one_by_one(most.mapInPandas(lambda batches: find(batches, True), columns)))
+        repeats = repeats.unionByName(_one_by_one(with_text(True)))
     hits = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "repeats")).alias("hits")).checkpoint()
 
     touched = bloom.filter_of_cells(hits.select(bloom.cell("doc_id").alias("cell")))
@@ -337,9 +358,9 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
     return changed.unionByName(whole).unionByName(copied.select("doc_id", "n_bytes", everything.alias("removed"), "kept"))
 
 
-def removal_report(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def removal_report(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES, hot: int = HOT) -> DataFrame:
     """Bytes, removed bytes and gaps of each document, and a digest of what is left."""
-    return remove_repeats(docs, crowd, block_bytes).select(
+    return remove_repeats(docs, crowd, block_bytes, hot).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),

@@ -114,11 +114,11 @@ def without_repeats(rows):
     return found
 
 
-@pytest.mark.parametrize("crowd, block_bytes", [(20_000, 2_000_000), (2, 700)])
-def test_repeated_passages_equal_brute_force(spark, crowd, block_bytes):
-    """Small blocks cut texts and indexes; a small crowd sends most anchors the other way."""
+@pytest.mark.parametrize("crowd, block_bytes, hot", [(20_000, 2_000_000, 20_000), (1, 700, 2)])
+def test_repeated_passages_equal_brute_force(spark, crowd, block_bytes, hot):
+    """Small blocks cut texts and indexes; small limits send most anchors the ways meant for very frequent ones."""
     docs = text_rows(spark)
-    found = {r.doc_id: tuple(r)[1:] for r in passages.removal_report(docs, crowd, block_bytes).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in passages.removal_report(docs, crowd, block_bytes, hot).collect()}
     assert found == without_repeats(docs.collect())
 
 
