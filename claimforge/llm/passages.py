@@ -326,7 +326,8 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD, block_bytes: int = BLOCK
     ).checkpoint()
     open_ones = settled.filter("asks IS NOT NULL")
     chosen = context.broadcast(CodeFilter(open_ones.select(F.col("asks").alias("code"))))
-    many = open_ones.groupBy("code").count().filter(F.col("count") > crowd).select("code").checkpoint()
+    different = open_ones.groupBy("code", "asks").count().groupBy("code").agg(F.count(F.lit(1)).alias("texts"), F.sum("count").alias("places"))
+    many = different.filter((F.col("texts") > crowd) | (F.col("places") > hot)).select("code").checkpoint()
     crowded = context.broadcast(CodeFilter(many))
 
     def with_text(in_crowd: bool) -> DataFrame:
