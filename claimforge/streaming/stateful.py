@@ -8,13 +8,9 @@ once, so a replayed batch leaves the same table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimforge.functions.parsing import parse_timestamp
 from claimforge.functions.rules import INVALID_AMOUNT
@@ -109,7 +105,6 @@ def _landed_lines(spark: SparkSession, landing_glob: str, landing_root: str, lis
 
 
 FIRST_SEEN_SCHEMA = T.StructType(CLAIMS_BRONZE_SCHEMA.fields)
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def first_seen_stream(
@@ -122,38 +117,41 @@ def first_seen_stream(
 ) -> None:
     """Append each non-NULL claim id once: its row from the earliest landed file.
 
-    Seen ids live in the query's state store (checkpointed), so a repeat or
-    resubmission landing later is never emitted again.  Within the first
-    file, the row with the earliest parsed timestamp wins, then the smaller
-    amount text, then the smaller date text.  Rows are ordered by their
+    Each micro-batch is reduced to one row per claim id, then passed to a
+    second stream that keeps the seen ids in its checkpointed state, so a
+    repeat or resubmission landing later is never emitted again.  Within the
+    first file, the row with the earliest parsed timestamp wins, then the
+    smaller amount text, then the smaller date text.  Rows are ordered by their
     file's landing position first, so a micro-batch may hold many files and
     still emit exactly what one file per micro-batch would.
     """
     columns = FIRST_SEEN_SCHEMA.names
-
-    # Defined here so it is shipped to Python workers by value.
-    def first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit a claim id's row the first time the id appears, then remember the id."""
-        frames = [b for b in batches]
-        if state.exists or not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(
-            ["landed_at", "source_file", "__ts", "claim_amount", "claim_date"], na_position="last", kind="mergesort"
+    candidates = store.path(f"{FIRST_SEEN}_candidates")
+    order = ["landed_at", "source_file", "__ts", "claim_amount", "claim_date"]
+    earliest = Window.partitionBy("claim_id").orderBy(*[F.col(c).asc_nulls_last() for c in [*order, *(c for c in columns if c not in order)]])
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first = batch.withColumn("__place", F.row_number().over(earliest)).filter("__place = 1").select(*columns)
+        store.write_once(first, f"{candidates}/batch_id={batch_id}")
+        # Drained after every batch, so that it never meets an id twice at a time.
+        unseen = spark.readStream.schema(FIRST_SEEN_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{candidates}/batch_id=*").dropDuplicates(["claim_id"])
+        query = (
+            unseen.select(*columns)
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", store.path(f"_checkpoints/{FIRST_SEEN}"))
+            .trigger(availableNow=True)
+            .start(store.path(FIRST_SEEN))
         )
-        state.update((True,))
-        yield rows.head(1)[columns]
+        _drain(query)
 
     lines = _landed_lines(spark, landing_glob, landing_root, listing, max_files_per_trigger)
     keyed = lines.filter(F.col("claim_id").isNotNull()).withColumn("__ts", parse_timestamp("created_timestamp"))
-    out = keyed.groupBy("claim_id").applyInPandasWithState(
-        first_seen, FIRST_SEEN_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     query = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", store.path(f"_checkpoints/{FIRST_SEEN}"))
+        keyed.writeStream.foreachBatch(pass_on)
+        .option("checkpointLocation", store.path(f"_checkpoints/{FIRST_SEEN}_candidates"))
         .trigger(availableNow=True)
-        .start(store.path(FIRST_SEEN))
+        .start()
     )
     _drain(query)
 
@@ -165,25 +163,53 @@ def hourly_intake_stream(
     landing_root: str,
     listing: DataFrame,
     lateness: str = "48 hours",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Count submissions per UTC hour of submission time, with a lateness allowance.
 
-    The watermark trails the latest submission time seen in earlier
-    micro-batches by ``lateness``; a line whose hour closed at or before the
-    watermark is dropped, and a closed hour's state is released.
+    A line whose hour closed ``lateness`` or more before the latest submission
+    time of all earlier files is dropped.  A first stream counts each file's
+    hours and judges them file by file, however many a micro-batch holds; a
+    second one adds them up and releases the state of closed hours.
     """
-    # One stateful operator only: late lines are judged against the watermark of
-    # every earlier micro-batch, not the one before the last.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    arrivals = f"{HOURLY_INTAKE}_arrivals"
+    schema = T.StructType([T.StructField("event_time", T.TimestampType()), T.StructField("submissions", T.LongType())])
+    before = Window.orderBy("landed_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "event_time").alias("hour")
+        hours = batch.groupBy("landed_at", "source_file", hour).agg(F.max("event_time").alias("event_time"), F.count(F.lit(1)).alias("submissions")).persist()
+        try:
+            earlier = [c for c in store.children(store.path(arrivals)) if c.startswith("batch_id=") and int(c.split("=")[1]) < batch_id]
+            seen = spark.read.schema(schema).parquet(*[f"{store.path(arrivals)}/{c}" for c in earlier]) if earlier else spark.createDataFrame([], schema)
+            latest = seen.agg(F.max("event_time").alias("__seen"))
+            files = hours.groupBy("landed_at", "source_file").agg(F.max("event_time").alias("__latest"))
+            files = files.select("source_file", F.max("__latest").over(before).alias("__before")).crossJoin(F.broadcast(latest))
+            closed = F.greatest("__before", "__seen") - F.expr(f"INTERVAL {lateness}")
+            kept = hours.join(files, "source_file").filter(F.coalesce(F.col("hour") + F.expr("INTERVAL 1 HOUR") > closed, F.lit(True)))
+            store.write_once(kept.select(*schema.names), f"{store.path(arrivals)}/batch_id={batch_id}")
+        finally:
+            hours.unpersist()
+
     lines = _landed_lines(spark, landing_glob, landing_root, listing, max_files_per_trigger)
-    events = lines.select(parse_timestamp("created_timestamp").alias("event_time")).filter(F.col("event_time").isNotNull())
+    events = lines.select("landed_at", "source_file", parse_timestamp("created_timestamp").alias("event_time")).filter(F.col("event_time").isNotNull())
+    query = (
+        events.writeStream.foreachBatch(judge)
+        .option("checkpointLocation", store.path(f"_checkpoints/{arrivals}"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+    if not store.exists(store.path(arrivals)):
+        return
+
     hourly = (
-        events.withWatermark("event_time", lateness)
+        spark.readStream.schema(schema)
+        .option("maxFileAge", ANY_AGE)
+        .parquet(f"{store.path(arrivals)}/batch_id=*")
+        .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("submissions"))
+        .agg(F.sum("submissions").alias("submissions"))
         .select(F.col("window.start").alias("window_start"), "submissions")
     )
     query = (
@@ -193,10 +219,7 @@ def hourly_intake_stream(
         .trigger(availableNow=True)
         .start()
     )
-    try:
-        _drain(query)
-    finally:
-        spark.conf.set(key, previous)
+    _drain(query)
 
 
 def reject_alert_stream(

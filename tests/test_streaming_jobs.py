@@ -15,7 +15,7 @@ from claimforge.plans.claims_job import BRONZE, ClaimsRun
 from claimforge.session import run_folder
 from claimforge.sources.schemas import StoredSchema
 from claimforge.sources.tables import TableStore
-from claimforge.streaming import routing
+from claimforge.streaming import routing, stateful
 from claimforge.streaming.ingest import ingest_claims, read_bronze
 
 STD = "claim_id,policy_id,customer_id,claim_amount,claim_date,claim_type,hospital_id,diagnosis_code,created_timestamp"
@@ -116,6 +116,23 @@ def test_values_of_any_length_are_ingested(spark, area):
     assert {r.claim_id: r.claim_amount for r in read_bronze(spark, store).collect()} == {"K1": long, "K2": "10.00"}
 
 
+@pytest.mark.parametrize("at_once", [None, 1, 2])
+def test_streams_judge_file_by_file_however_many_a_batch_holds(spark, area, at_once):
+    root, landing = area
+    days = ["2024-01-01", "2024-01-09", "2024-01-01", "2024-01-08"]  # the third file comes more than 48 hours late
+    files = [(f"landing/claims/ingestion_2024011{i}/f.csv", dt.datetime(2024, 1, 10 + i), STD) for i in range(4)]
+    for i, (path, _, header) in enumerate(files):
+        _write(landing, path, header, [_row("K0", days[i], f"{9 - i}.00"), _row(f"K{i}", days[i], "9.50")], 1_700_000_000 + i)
+    store, glob = TableStore(spark, f"{root}/tables"), f"{landing}/landing/claims/*/*.csv"
+    for _ in range(2):  # the second run finds nothing new
+        stateful.hourly_intake_stream(spark, store, glob, landing, _listing(spark, files), max_files_per_trigger=at_once)
+        stateful.first_seen_stream(spark, store, glob, landing, _listing(spark, files), max_files_per_trigger=at_once)
+    hours = stateful.read_latest(spark, store, stateful.HOURLY_INTAKE, ["window_start"], stateful.HOURLY_SCHEMA)
+    assert sorted((str(r.window_start)[:13], r.submissions) for r in hours.collect()) == [(f"{d} 09", 2) for d in ["2024-01-01", "2024-01-08", "2024-01-09"]]
+    seen = spark.read.parquet(store.path(stateful.FIRST_SEEN)).collect()
+    assert sorted((r.claim_id, r.claim_amount) for r in seen) == [("K0", "9.00"), ("K1", "9.50"), ("K2", "9.50"), ("K3", "9.50")]
+
+
 def test_setup_declares_tables_and_keeps_loaded_rows(spark):
     made_up = [("P1", "C1", "2024-01-01", "2099-01-10", 100.0, "landing/policies/ingestion_20240101/p.json")] * 2
     records = spark.createDataFrame(
