@@ -10,13 +10,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from claimforge.plans import policy_job, warehouse
+from claimforge.plans import claims_job, policy_job, warehouse
 from claimforge.plans.claims_job import BRONZE, ClaimsRun
-from claimforge.session import run_folder
+from claimforge.session import prepare_session, run_folder
 from claimforge.sources.schemas import StoredSchema
 from claimforge.sources.tables import TableStore
-from claimforge.streaming import routing, stateful
-from claimforge.streaming.ingest import ingest_claims, read_bronze
+from claimforge.streaming import ingest, routing, stateful
+from claimforge.streaming.ingest import by_header, ingest_claims, read_bronze
 
 STD = "claim_id,policy_id,customer_id,claim_amount,claim_date,claim_type,hospital_id,diagnosis_code,created_timestamp"
 
@@ -116,6 +116,38 @@ def test_values_of_any_length_are_ingested(spark, area):
     assert {r.claim_id: r.claim_amount for r in read_bronze(spark, store).collect()} == {"K1": long, "K2": "10.00"}
 
 
+def test_values_are_placed_without_a_function_call_for_each(spark):
+    made_up = 'K1,"say ""x""",,"",5'
+    lines = spark.createDataFrame([(made_up, "f.csv", None)], "line string, source_file string, header string")
+    placed = by_header(lines)
+    assert placed.first()[:5] == ("K1", 'say "x"', None, "", "5")
+    assert "lambda" not in placed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _counted(frame, seen):
+    """The same rows, counted every time they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return frame.mapInPandas(count, frame.schema)
+
+
+def test_ingestion_reads_landed_lines_once(spark, area, monkeypatch):
+    root, landing = area
+    files = [(f"landing/claims/ingestion_2024010{i}/f.csv", dt.datetime(2024, 1, i), h) for i, h in enumerate([STD, "other," + STD], 1)]
+    for i, (path, _, header) in enumerate(files):
+        _write(landing, path, header, [_row("K1", "2024-01-01")] * 3, 1_700_000_000 + i)
+    seen, streamed = spark.sparkContext.accumulator(0), ingest.landing_line_stream
+    monkeypatch.setattr(ingest, "landing_line_stream", lambda *args: _counted(streamed(*args), seen))
+    monkeypatch.setattr(type(spark.read), "text", lambda *_: pytest.fail("landed files are read again"))
+    store = TableStore(spark, f"{root}/tables")
+    assert ingest_claims(spark, store, f"{landing}/landing/claims/*", landing, _listing(spark, files)).stopped_at == files[1][0]
+    assert (read_bronze(spark, store).count(), seen.value) == (3, 8)
+
+
 @pytest.mark.parametrize("at_once", [None, 1, 2])
 def test_streams_judge_file_by_file_however_many_a_batch_holds(spark, area, at_once):
     root, landing = area
