@@ -18,7 +18,7 @@ from claimforge.operators import claims as claim_ops
 from claimforge.operators.dedup import keep_latest
 from claimforge.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_BRONZE_SCHEMA
 from claimforge.sources.tables import TableStore
-from claimforge.streaming.ingest import ANY_AGE, by_header, landing_line_stream
+from claimforge.streaming.ingest import ANY_AGE, by_header, landing_line_stream, unusual
 
 DAILY_TOTALS = "claims_daily_live"
 DAILY_TOTALS_SCHEMA = T.StructType(
@@ -98,10 +98,14 @@ def daily_totals_stream(spark: SparkSession, store: TableStore, bronze_path: str
 
 
 def _landed_lines(spark: SparkSession, landing_glob: str, landing_root: str, listing: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
-    """Streamed claim lines with their file's arrival time, columns placed by header."""
-    files = listing.filter(F.col("feed") == "claims").select(F.col("file_path").alias("__file"), "landed_at", "header")
+    """Streamed claim lines with their file's arrival time, columns placed by header.
+
+    Filter these lines within the micro-batch: a filter on the stream moves
+    below the parsing, which then runs again for every use of a value.
+    """
+    files = listing.filter(F.col("feed") == "claims").select(F.col("file_path").alias("__file"), "landed_at", unusual("header"))
     stream = landing_line_stream(spark, landing_glob, landing_root, max_files_per_trigger)
-    return by_header(stream.join(files, stream.source_file == files["__file"], "inner")).drop("__file", "header")
+    return by_header(stream.join(F.broadcast(files), stream.source_file == files["__file"], "inner")).drop("__file", "header")
 
 
 FIRST_SEEN_SCHEMA = T.StructType(CLAIMS_BRONZE_SCHEMA.fields)
@@ -131,7 +135,7 @@ def first_seen_stream(
     earliest = Window.partitionBy("claim_id").orderBy(*[F.col(c).asc_nulls_last() for c in [*order, *(c for c in columns if c not in order)]])
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        first = batch.withColumn("__place", F.row_number().over(earliest)).filter("__place = 1").select(*columns)
+        first = batch.filter("claim_id IS NOT NULL").withColumn("__place", F.row_number().over(earliest)).filter("__place = 1").select(*columns)
         store.write_once(first, f"{candidates}/batch_id={batch_id}")
         # Drained after every batch, so that it never meets an id twice at a time.
         unseen = spark.readStream.schema(FIRST_SEEN_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{candidates}/batch_id=*").dropDuplicates(["claim_id"])
@@ -146,9 +150,9 @@ def first_seen_stream(
         _drain(query)
 
     lines = _landed_lines(spark, landing_glob, landing_root, listing, max_files_per_trigger)
-    keyed = lines.filter(F.col("claim_id").isNotNull()).withColumn("__ts", parse_timestamp("created_timestamp"))
+    timed = lines.withColumn("__ts", parse_timestamp("created_timestamp"))
     query = (
-        keyed.writeStream.foreachBatch(pass_on)
+        timed.writeStream.foreachBatch(pass_on)
         .option("checkpointLocation", store.path(f"_checkpoints/{FIRST_SEEN}_candidates"))
         .trigger(availableNow=True)
         .start()
@@ -178,7 +182,7 @@ def hourly_intake_stream(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         hour = F.date_trunc("hour", "event_time").alias("hour")
-        hours = batch.groupBy("landed_at", "source_file", hour).agg(F.max("event_time").alias("event_time"), F.count(F.lit(1)).alias("submissions")).persist()
+        hours = batch.filter("event_time IS NOT NULL").groupBy("landed_at", "source_file", hour).agg(F.max("event_time").alias("event_time"), F.count(F.lit(1)).alias("submissions")).persist()
         try:
             earlier = [c for c in store.children(store.path(arrivals)) if c.startswith("batch_id=") and int(c.split("=")[1]) < batch_id]
             seen = spark.read.schema(schema).parquet(*[f"{store.path(arrivals)}/{c}" for c in earlier]) if earlier else spark.createDataFrame([], schema)
@@ -192,7 +196,7 @@ def hourly_intake_stream(
             hours.unpersist()
 
     lines = _landed_lines(spark, landing_glob, landing_root, listing, max_files_per_trigger)
-    events = lines.select("landed_at", "source_file", parse_timestamp("created_timestamp").alias("event_time")).filter(F.col("event_time").isNotNull())
+    events = lines.select("landed_at", "source_file", parse_timestamp("created_timestamp").alias("event_time"))
     query = (
         events.writeStream.foreachBatch(judge)
         .option("checkpointLocation", store.path(f"_checkpoints/{arrivals}"))
@@ -236,19 +240,19 @@ def reject_alert_stream(
     A file is always read whole within one micro-batch, so its counts are
     complete in that batch and need no state.
     """
+    landed = listing.filter(F.col("feed") == "claims").select(F.col("file_path").alias("source_file"), F.col("landed_at").alias("__landed"))
     lines = _landed_lines(spark, landing_glob, landing_root, listing, None)
     typed = lines.select(*CLAIM_TEXT_COLUMNS, "source_file", "landed_at")
 
     def write_alerts(batch: DataFrame, batch_id: int) -> None:
         checked = claim_ops.validate_claims(claim_ops.type_claims(batch.drop("landed_at")))
-        landed = batch.groupBy("source_file").agg(F.max("landed_at").alias("__landed"))
-        per_file = checked.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(~F.col("is_valid")).alias("invalid"),
-            F.count_if(F.col("error_reason") == INVALID_AMOUNT).alias("bad_amount"),
-        )
         alerts = (
-            per_file.join(landed, "source_file")
+            checked.groupBy("source_file").agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.count_if(~F.col("is_valid")).alias("invalid"),
+                F.count_if(F.col("error_reason") == INVALID_AMOUNT).alias("bad_amount"),
+            )
+            .join(landed, "source_file")
             .withColumn("share", F.col("invalid") / F.col("lines"))
             .filter((F.col("lines") >= min_lines) & (F.col("share") > max_invalid_share))
             .select(

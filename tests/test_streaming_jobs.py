@@ -148,6 +148,18 @@ def test_ingestion_reads_landed_lines_once(spark, area, monkeypatch):
     assert (read_bronze(spark, store).count(), seen.value) == (3, 8)
 
 
+def test_alerts_read_each_file_once(spark, area, monkeypatch):
+    root, landing = area
+    path = "landing/claims/ingestion_20240101/a.csv"
+    _write(landing, path, STD, [_row("K1", "2024-01-01", "-1" if i else "1") for i in range(10)], 1_700_000_001)
+    seen, placed = spark.sparkContext.accumulator(0), stateful.by_header
+    monkeypatch.setattr(stateful, "by_header", lambda lines: _counted(placed(lines), seen))
+    store, landed = TableStore(spark, f"{root}/tables"), dt.datetime(2024, 1, 1)
+    stateful.reject_alert_stream(spark, store, f"{landing}/landing/claims/*", landing, _listing(spark, [(path, landed, STD)]))
+    alert = spark.read.parquet(store.path(stateful.REJECT_ALERTS)).first()
+    assert (alert.file_path, alert.landed_at, alert.lines, alert.invalid, alert.share, seen.value) == (path, landed, 10, 9, 0.9, 10)
+
+
 @pytest.mark.parametrize("at_once", [None, 1, 2])
 def test_streams_judge_file_by_file_however_many_a_batch_holds(spark, area, at_once):
     root, landing = area
