@@ -160,6 +160,14 @@ def test_alerts_read_each_file_once(spark, area, monkeypatch):
     assert (alert.file_path, alert.landed_at, alert.lines, alert.invalid, alert.share, seen.value) == (path, landed, 10, 9, 0.9, 10)
 
 
+def test_key_matching_modes_compute_the_claims_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    claims = spark.createDataFrame([("K1", 1.0), (None, 2.0)], "claim_id string, claim_amount double")
+    monkeypatch.setattr(claims_job.pl, "enriched_claims", lambda *_: _counted(claims, seen))
+    modes = sorted(tuple(r) for r in claims_job.upsert_null_safe(spark, "").collect())
+    assert (modes, seen.value) == ([("equal", 3, 2, 1), ("null_safe", 2, 1, 1)], 2)
+
+
 @pytest.mark.parametrize("at_once", [None, 1, 2])
 def test_streams_judge_file_by_file_however_many_a_batch_holds(spark, area, at_once):
     root, landing = area
