@@ -168,6 +168,17 @@ def test_key_matching_modes_compute_the_claims_once(spark, monkeypatch):
     assert (modes, seen.value) == ([("equal", 3, 2, 1), ("null_safe", 2, 1, 1)], 2)
 
 
+def test_a_task_reads_a_bounded_part_of_a_table(spark):
+    path = f"{run_folder(spark, 'test-parts')}/feed"
+    spark.range(0, 6_000_000, 1, 1).select(F.rand(1).alias("x")).write.option("parquet.block.size", 8_000_000).parquet(path)  # 48 MB
+    prepare_session(spark)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.mark.parametrize("at_once", [None, 1, 2])
 def test_streams_judge_file_by_file_however_many_a_batch_holds(spark, area, at_once):
     root, landing = area
