@@ -274,3 +274,14 @@ def test_policy_json_folders_load_once(spark):
     dated = read_dated_policy_load(spark, root, dt.datetime(2024, 1, 2, 2, 0, 37))
     assert dated.count() == 2 and {str(r.ingestion_date) for r in dated.collect()} == {"2024-01-02 02:00:00"}
     assert read_dated_policy_load(spark, root, dt.datetime(2024, 1, 3, 2, 0)).count() == 0
+
+
+def test_a_task_sorts_little_of_a_compressed_table(spark):
+    path = f"{run_folder(spark, 'test-small-parts')}/feed"
+    spark.range(0, 3_000_000, 1, 1).select(F.rand(1).alias("x")).write.option("parquet.block.size", 4_000_000).parquet(path)  # 24 MB
+    prepare_session(spark)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
