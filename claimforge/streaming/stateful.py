@@ -16,7 +16,7 @@ from claimforge.functions.parsing import parse_timestamp
 from claimforge.functions.rules import INVALID_AMOUNT
 from claimforge.operators import claims as claim_ops
 from claimforge.operators.dedup import keep_latest
-from claimforge.schemas import CLAIM_TEXT_COLUMNS, CLAIMS_BRONZE_SCHEMA
+from claimforge.schemas import CLAIMS_BRONZE_SCHEMA
 from claimforge.sources.tables import TableStore
 from claimforge.streaming.ingest import ANY_AGE, by_header, landing_line_stream, unusual
 
@@ -242,12 +242,12 @@ def reject_alert_stream(
     """
     landed = listing.filter(F.col("feed") == "claims").select(F.col("file_path").alias("source_file"), F.col("landed_at").alias("__landed"))
     lines = _landed_lines(spark, landing_glob, landing_root, listing, None)
-    typed = lines.select(*CLAIM_TEXT_COLUMNS, "source_file", "landed_at")
+    # A micro-batch computes every column that it is given, so it gets the verdicts only.
+    checked = claim_ops.validate_claims(claim_ops.type_claims(lines)).select("source_file", "is_valid", "error_reason")
 
     def write_alerts(batch: DataFrame, batch_id: int) -> None:
-        checked = claim_ops.validate_claims(claim_ops.type_claims(batch.drop("landed_at")))
         alerts = (
-            checked.groupBy("source_file").agg(
+            batch.groupBy("source_file").agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.count_if(~F.col("is_valid")).alias("invalid"),
                 F.count_if(F.col("error_reason") == INVALID_AMOUNT).alias("bad_amount"),
@@ -267,7 +267,7 @@ def reject_alert_stream(
         store.write_once(alerts, f"{store.path(REJECT_ALERTS)}/batch_id={batch_id}")
 
     query = (
-        typed.writeStream.foreachBatch(write_alerts)
+        checked.writeStream.foreachBatch(write_alerts)
         .option("checkpointLocation", store.path(f"_checkpoints/{REJECT_ALERTS}"))
         .trigger(availableNow=True)
         .start()

@@ -9,6 +9,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from claimforge.plans import claims_job, policy_job, warehouse
 from claimforge.plans.claims_job import BRONZE, ClaimsRun
@@ -285,3 +286,15 @@ def test_a_task_sorts_little_of_a_compressed_table(spark):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_alert_batches_hold_verdicts_only(spark, area, monkeypatch):
+    root, landing = area
+    path = "landing/claims/ingestion_20240101/a.csv"
+    _write(landing, path, STD, [_row("K1", "2024-01-01", "-1") for _ in range(10)], 1_700_000_001)
+    given, start = [], DataStreamWriter.foreachBatch
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", lambda self, run: start(self, lambda df, n: (given.append(df.columns), run(df, n))[1]))
+    store = TableStore(spark, f"{root}/tables")
+    stateful.reject_alert_stream(spark, store, f"{landing}/landing/claims/*", landing, _listing(spark, [(path, dt.datetime(2024, 1, 1), STD)]))
+    assert given == [["source_file", "is_valid", "error_reason"]]
+    assert spark.read.parquet(store.path(stateful.REJECT_ALERTS)).count() == 1
