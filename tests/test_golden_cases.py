@@ -10,6 +10,7 @@ from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import fraud as fraud_ops
 from claimforge.operators import kpi as kpi_ops
 from claimforge.operators import policies as policy_ops
+from claimforge.plans import stages
 from claimforge.schemas import CLAIMS_BRONZE_SCHEMA
 
 AS_OF = dt.date(2024, 4, 1)
@@ -126,3 +127,16 @@ def test_uncovered_frequent_claims_score_by_rule_order(spark):
     scored = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(df))
     got = {r.claim_id: r.risk_score for r in scored.collect()}
     assert got == {"X1": 95, "X2": 95, "X3": 95, "X4": 75}
+
+
+def test_only_the_latest_row_of_a_claim_meets_its_policy(spark, monkeypatch):
+    claims = spark.createDataFrame([*CLAIMS, _claim("E3", "P2", "C9", "500", "2024-02-04", 9), _claim(None, "P1", "C8", "1", "2024-02-04", 9)], CLAIMS_BRONZE_SCHEMA)
+    active = policy_ops.split_status(stages.refined_policy_frame(spark.createDataFrame(POLICIES, "policy_id string, customer_id string, policy_start_date string, policy_end_date string, sum_insured double, source_file string"), AS_OF))[0]
+    silver = claim_ops.split_valid(claim_ops.refine_batch(claims, RUN_TS))[0]
+    expected = enrich_ops.latest_claim(enrich_ops.enrich_claims(silver, active, RUN_TS))
+    joined, join = [], enrich_ops.join_claims_policies
+    monkeypatch.setattr(enrich_ops, "join_claims_policies", lambda rows, policies: (joined.append(rows), join(rows, policies))[1])
+    enriched = stages.enriched_frame(claims, active, RUN_TS)
+    assert enriched.columns == expected.columns
+    assert sorted(map(str, enriched.collect())) == sorted(map(str, expected.collect()))
+    assert joined[0].count() == silver.select("claim_id").distinct().count() < silver.count()
