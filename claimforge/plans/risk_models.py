@@ -78,6 +78,25 @@ FEATURES = [
 ]
 
 
+#: What the features need of each scored claim; no other column is shuffled or written for them.
+SCORED_INPUTS = [
+    "claim_id",
+    "customer_id",
+    "policy_id",
+    "claim_amount",
+    "claim_date",
+    "hospital_id",
+    "diagnosis_code",
+    "created_timestamp",
+    "claim_within_policy",
+    "is_joined_successfully",
+    "claim_to_sum_ratio",
+    "avg_claim_amount",
+    "claim_count_30d",
+    "fraud_flag",
+]
+
+
 def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim id, the outcome of its latest closed decisive review (1 fraud, 0 not)."""
     reviews = feeds.fraud_reviews(spark, data_dir).filter(F.col("outcome").isin("confirmed_fraud", "no_fraud"))
@@ -106,7 +125,7 @@ def claim_features(spark: SparkSession, data_dir: str, labels: DataFrame) -> Dat
     checkpoint_root(spark)
     enriched = pl.enriched_claims(spark, data_dir)
     every = fraud_ops.apply_fraud_rules(fraud_ops.trailing_metrics(enriched, one_per_day=True))
-    every = every.withColumn("__type", F.upper(F.trim("claim_type"))).checkpoint()
+    every = every.withColumn("__type", F.upper(F.trim("claim_type"))).select("__type", *SCORED_INPUTS).checkpoint()
     scored = every.join(labels, "claim_id")
     for col, name in [("customer_id", "customer"), ("__type", "type"), ("diagnosis_code", "diagnosis"), ("hospital_id", "hospital")]:
         typical = _typical(every, col, name)

@@ -10,7 +10,7 @@ from claimforge.operators import enrich as enrich_ops
 from claimforge.operators import fraud as fraud_ops
 from claimforge.operators import kpi as kpi_ops
 from claimforge.operators import policies as policy_ops
-from claimforge.plans import stages
+from claimforge.plans import risk_models, stages
 from claimforge.schemas import CLAIMS_BRONZE_SCHEMA
 
 AS_OF = dt.date(2024, 4, 1)
@@ -140,3 +140,7 @@ def test_only_the_latest_row_of_a_claim_meets_its_policy(spark, monkeypatch):
     assert enriched.columns == expected.columns
     assert sorted(map(str, enriched.collect())) == sorted(map(str, expected.collect()))
     assert joined[0].count() == silver.select("claim_id").distinct().count() < silver.count()
+
+
+def test_model_inputs_leave_file_names_behind():
+    assert not [c for c in risk_models.SCORED_INPUTS if c.endswith("source_file")]
