@@ -133,3 +133,12 @@ def test_rows_without_id_stay_whole(spark):
     text = "A made up passage of more than fifty bytes that three rows repeat."
     rows = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in passages.removal_report(rows).collect()} == {None: 0, 1: 0, 2: len(text)}
+
+
+def test_hashes_of_parts_follow_from_running_sums():
+    text = np.frombuffer(b"the same words, the same words, and others" * 3, dtype=np.uint8)
+    sums = passages.running_sums(text)
+    every, at = passages.window_hashes(sums, 14), np.array([0, 16, 42, 5])
+    assert (passages.window_hashes(sums, 14, at) == every[at]).all()
+    parts = [text[i : i + 14].tobytes() for i in range(len(every))]
+    assert len(set(every.tolist())) == len(set(parts)) and every[0] == every[16] == every[42]
