@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from claimforge.llm import collocations, passages, prefix_trie
@@ -122,6 +123,16 @@ def test_repeated_passages_equal_brute_force(spark, crowd, block_bytes, hot):
     assert found == without_repeats(docs.collect())
 
 
+def test_marked_strings_are_cut_from_a_text_at_once():
+    text = "".join(chr(97 + i % 26) for i in range(200))
+    at, repeats = np.array([0, 120]), np.array([0b101, 0b1])  # strings that begin at 0, 2 and 120
+    batch = pd.DataFrame({"doc_id": [1, 2], "text": [text, "é"], "at": [at, None], "repeats": [repeats, None]})
+    cut, whole = next(passages._remove(iter([batch]))).itertuples(index=False)
+    assert cut.removed == [{"start": 0, "length": 52}, {"start": 120, "length": 50}]
+    assert cut.kept == (text[52:120] + text[170:]).encode()
+    assert (whole.n_bytes, whole.removed, whole.kept) == (2, [], "é".encode())
+
+
 def test_empty_tables_give_no_rows(spark):
     none = text_rows(spark).limit(0)
     assert collocations.find_collocations(none).isEmpty()
