@@ -149,6 +149,28 @@ def test_ingestion_reads_landed_lines_once(spark, area, monkeypatch):
     assert (read_bronze(spark, store).count(), seen.value) == (3, 8)
 
 
+def test_a_stopped_run_reads_no_further_than_its_batch(spark, area, monkeypatch):
+    root, landing = area
+    headers = [STD, STD, STD + ",submission_channel", STD, STD, STD]
+    files = [(f"landing/claims/ingestion_2024010{i}/f.csv", dt.datetime(2024, 1, i), h) for i, h in enumerate(headers, 1)]
+    for i, (path, _, header) in enumerate(files):
+        _write(landing, path, header, [_row(f"K{i}", "2024-01-01") + ["web"] * (header != STD)], 1_700_000_000 + i)
+    seen, limits, streamed = spark.sparkContext.accumulator(0), [], ingest.landing_line_stream
+
+    def two_files_at_once(spark, glob, root, limit):
+        limits.append(limit)
+        return _counted(streamed(spark, glob, root, 2), seen)
+
+    monkeypatch.setattr(ingest, "landing_line_stream", two_files_at_once)
+    store, glob = TableStore(spark, f"{root}/tables"), f"{landing}/landing/claims/*"
+    assert ingest_claims(spark, store, glob, landing, _listing(spark, files)).stopped_at == files[2][0]
+    assert seen.value == 2 * 4  # a header and a row of each file
+    StoredSchema(store, BRONZE).admit("submission_channel")
+    assert ingest_claims(spark, store, glob, landing, _listing(spark, files)).stopped_at is None
+    assert sorted(r.claim_id for r in read_bronze(spark, store).collect()) == [f"K{i}" for i in range(6)]
+    assert all(limits)  # a backlog of any size is taken in bounded batches
+
+
 def test_alerts_read_each_file_once(spark, area, monkeypatch):
     root, landing = area
     path = "landing/claims/ingestion_20240101/a.csv"
